@@ -1,15 +1,19 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A provider's placeholder patient id can carry a tenth or more of all exam
-rows.  A plain sort-merge join sends all of them to one task.  Here the key
-counts of the big side are pre-aggregated (map-side partial aggregation, so
-the hot key costs one row per task), keys above `min_share` of all rows are
+rows.  A plain sort-merge join sends all of them to one task, and adaptive
+execution cannot split the non-preserved side of an outer join.  Here the key
+counts of the big side are pre-aggregated (map-side partial aggregation, so a
+hot key costs one row per task), keys above `min_share` of all rows are
 marked heavy, and heavy rows of the big side are spread over several salt
 buckets by a hash of the whole row.  The matching rows of the small side are
 replicated once per bucket.  The heavy-key table holds at most 1/min_share
 rows, so broadcasting it is bounded whatever the data size.  The salt is a
-deterministic hash, so a recomputed task after an executor loss produces the
+deterministic hash, so a task recomputed after an executor loss produces the
 same rows.
+
+Outer joins are built from the salted inner join plus anti joins against the
+distinct keys of the other side, which are pre-aggregated and so never skewed.
 """
 
 from __future__ import annotations
@@ -23,13 +27,16 @@ _ROWS = "__lablake_key_rows"
 _TOTAL = "__lablake_total_rows"
 _BUCKETS = "__lablake_buckets"
 _SALT = "__lablake_salt"
+BIG = "__big"
+SMALL = "__small"
 
 
-def null_safe_key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                            right_keys: Sequence[str] | None = None) -> Column:
-    right_keys = list(keys) if right_keys is None else list(right_keys)
+def key_condition(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
+                  right_keys: Sequence[str] | None = None) -> Column:
+    """AND of null-safe equalities between positional key columns."""
+    right_keys = list(left_keys) if right_keys is None else list(right_keys)
     cond = None
-    for a, b in zip(keys, right_keys):
+    for a, b in zip(left_keys, right_keys):
         term = left[a].eqNullSafe(right[b])
         cond = term if cond is None else cond & term
     return cond
@@ -40,7 +47,7 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
     """Keys holding at least `min_share` of df's rows, with a salt bucket count each.
 
     At most 1/min_share rows.  buckets = ceil(rows / (min_share * total)),
-    capped at max_buckets, so a key's rows per bucket stay near the threshold.
+    capped at max_buckets, so each bucket holds about min_share of the rows.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
     total = counts.agg(F.sum(_ROWS).alias(_TOTAL))
@@ -52,38 +59,61 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
     )
 
 
-def _tag(df: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    h = heavy.select(*[F.col(k).alias(f"__h_{k}") for k in keys], _BUCKETS)
+def _tag(df: DataFrame, heavy: DataFrame, df_keys: Sequence[str], heavy_keys_: Sequence[str]) -> DataFrame:
+    h = heavy.select(*[F.col(k).alias(f"__h{i}") for i, k in enumerate(heavy_keys_)], _BUCKETS)
     cond = None
-    for k in keys:
-        term = df[k].eqNullSafe(h[f"__h_{k}"])
+    for i, k in enumerate(df_keys):
+        term = df[k].eqNullSafe(h[f"__h{i}"])
         cond = term if cond is None else cond & term
+    # Bounded by construction (<= 1/min_share rows), so a broadcast is safe.
     tagged = df.join(F.broadcast(h), cond, "left")
-    return tagged.select(*df.columns, F.coalesce(F.col(_BUCKETS), F.lit(1)).alias(_BUCKETS))
+    return tagged.select(*[df[c] for c in df.columns], F.coalesce(F.col(_BUCKETS), F.lit(1)).alias(_BUCKETS))
+
+
+def salted_pairs(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
+                 min_share: float = 0.001, max_buckets: int = 256) -> DataFrame:
+    """Inner equi-join (null-safe) with heavy keys of `big` salted.
+
+    The result keeps every column of both sides, addressable as
+    F.col('__big.<name>') and F.col('__small.<name>').  Row multiplicity is
+    exactly that of the plain join.
+    """
+    heavy = heavy_keys(big, big_keys, min_share, max_buckets)
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    b = _tag(big, heavy, big_keys, big_keys).withColumn(_SALT, F.pmod(row_hash, F.col(_BUCKETS).cast("long")))
+    s = _tag(small, heavy, small_keys, big_keys).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0).cast("long"), (F.col(_BUCKETS) - 1).cast("long"))))
+    b = b.alias(BIG)
+    s = s.alias(SMALL)
+    cond = F.col(f"{BIG}.{_SALT}") == F.col(f"{SMALL}.{_SALT}")
+    for kb, ks in zip(big_keys, small_keys):
+        cond = cond & F.col(f"{BIG}.`{kb}`").eqNullSafe(F.col(f"{SMALL}.`{ks}`"))
+    return b.join(s, cond, "inner")
 
 
 def skew_safe_inner_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
                          min_share: float = 0.001, max_buckets: int = 256) -> DataFrame:
-    """Inner equi-join on `keys` (null-safe), salting the heavy keys of `big`.
+    """Inner equi-join on same-named `keys`, salting the heavy keys of `big`.
 
     Output: the key columns once, then big's other columns, then small's.
-    Row multiplicity is exactly that of the plain join.
     """
     keys = list(keys)
-    heavy = heavy_keys(big, keys, min_share, max_buckets)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    b = _tag(big, heavy, keys).withColumn(_SALT, F.pmod(row_hash, F.col(_BUCKETS).cast("long")))
-    s = (
-        _tag(small, heavy, keys)
-        .withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("long"), (F.col(_BUCKETS) - 1).cast("long"))))
-    )
-    b = b.alias("__big")
-    s = s.alias("__small")
-    cond = F.col(f"__big.{_SALT}") == F.col(f"__small.{_SALT}")
-    for k in keys:
-        cond = cond & F.col(f"__big.`{k}`").eqNullSafe(F.col(f"__small.`{k}`"))
-    joined = b.join(s, cond, "inner")
-    out = [F.col(f"__big.`{k}`").alias(k) for k in keys]
-    out += [F.col(f"__big.`{c}`").alias(c) for c in big.columns if c not in keys]
-    out += [F.col(f"__small.`{c}`").alias(c) for c in small.columns if c not in keys]
+    joined = salted_pairs(big, small, keys, keys, min_share, max_buckets)
+    out = [F.col(f"{BIG}.`{k}`").alias(k) for k in keys]
+    out += [F.col(f"{BIG}.`{c}`").alias(c) for c in big.columns if c not in keys]
+    out += [F.col(f"{SMALL}.`{c}`").alias(c) for c in small.columns if c not in keys]
     return joined.select(*out)
+
+
+def unmatched(df: DataFrame, other: DataFrame, df_keys: Sequence[str], other_keys: Sequence[str]) -> DataFrame:
+    """Rows of df whose key has no null-safe match in other.
+
+    other's keys are made distinct first (partial aggregation map-side), so a
+    hot key on the other side never concentrates in one task.
+    """
+    ok = other.select(*[F.col(f"`{k}`").alias(f"__k{i}") for i, k in enumerate(other_keys)]).distinct()
+    cond = None
+    for i, k in enumerate(df_keys):
+        term = df[k].eqNullSafe(ok[f"__k{i}"])
+        cond = term if cond is None else cond & term
+    return df.join(ok, cond, "left_anti")
