@@ -50,26 +50,37 @@ def zone_paths(lake_dir: str) -> dict[str, str]:
     }
 
 
-def archive_status(landing: DataFrame, lake_root: str) -> DataFrame:
+def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame | None = None) -> DataFrame:
     """Status of each landing object: not_admitted, refused, superseded or ingested.
 
     Among complete archives with the same provider and delivery number the
     one with the latest modification time (then greatest path) is ingested;
-    the others are superseded.  The window sorts one row per archive.
+    the others are superseded.  Archives already ingested in earlier runs
+    (prior_ledger) compete too; when one of them loses, a `superseded` row
+    for it is returned as well, with `prior` true.  The window sorts one row
+    per archive.
     """
     a = assess_archives(landing, lake_root)
-    key = [F.col("id_entidade"), delivery_number("delivery_patients")]
-    w = Window.partitionBy(*key).orderBy(F.col("modification_time").desc(), F.col("path").desc())
-    ranked = a.withColumn("rank", F.when(F.col("complete"), F.row_number().over(w)))
-    status = (F.when(~F.col("admitted"), "not_admitted").when(~F.col("complete"), "refused")
-              .when(F.col("rank") == 1, "ingested").otherwise("superseded"))
-    kept = F.col("complete")
-    return ranked.select(
-        "path", "modification_time", status.alias("status"),
-        F.when(kept, F.col("id_entidade")).alias("id_entidade"),
-        F.when(kept, F.col("delivery_patients")).alias("delivery_patients"),
-        F.when(kept, F.col("delivery_exams")).alias("delivery_exams"),
+    cols = ["path", "modification_time", "id_entidade", "delivery_patients", "delivery_exams"]
+    cand = a.where("complete").select(*cols, F.lit(False).alias("prior"))
+    if prior_ledger is not None:
+        cand = cand.unionByName(prior_ledger.where(F.col("status") == "ingested")
+                                .select(*cols, F.lit(True).alias("prior")))
+    w = Window.partitionBy(F.col("id_entidade"), delivery_number("delivery_patients")).orderBy(
+        F.col("modification_time").desc(), F.col("path").desc())
+    ranked = cand.withColumn("status", F.when(F.row_number().over(w) == 1, "ingested").otherwise("superseded"))
+    new = a.join(ranked.where(~F.col("prior")).select("path", "status"), "path", "left").select(
+        "path", "modification_time",
+        F.when(~F.col("admitted"), "not_admitted").when(~F.col("complete"), "refused")
+        .otherwise(F.col("status")).alias("status"),
+        *[F.when(F.col("complete"), F.col(c)).alias(c) for c in ("id_entidade", "delivery_patients", "delivery_exams")],
+        F.lit(False).alias("prior"),
     )
+    if prior_ledger is None:
+        return new
+    demoted = ranked.where(F.col("prior") & (F.col("status") == "superseded")).select(
+        "path", "modification_time", "status", "id_entidade", "delivery_patients", "delivery_exams", "prior")
+    return new.unionByName(demoted)
 
 
 def classified_archive_lines(landing: DataFrame, status: DataFrame, lake_root: str) -> DataFrame:
@@ -116,11 +127,19 @@ def _batch_key(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE,
-                    lake_root: str = LAKE_ROOT) -> DataFrame:
-    """Batch ingest of landing objects into lake_dir; returns the ledger rows written."""
+                    lake_root: str = LAKE_ROOT, epoch: int | None = None) -> DataFrame:
+    """Ingest landing objects into lake_dir; returns the lake's ledger (latest row per object).
+
+    With `epoch` (a micro-batch id) the archives compete with those already
+    ingested in the lake, and the batch's ledger rows go to partition
+    e<epoch>; otherwise the batch is keyed by a hash of its input.
+    """
+    spark = landing.sparkSession
     zones = zone_paths(lake_dir)
-    status = archive_status(landing, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
-    classified = classified_archive_lines(landing, status, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
+    prior = read_ledger(spark, lake_dir) if epoch is not None and _exists(spark, zones["ledger"]) else None
+    status = archive_status(landing, lake_root, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    new_status = status.where(~F.col("prior"))
+    classified = classified_archive_lines(landing, new_status, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ingested = classified.where(F.col("status") == "ingested")
         patients, exams = raw_rows(ingested, load_date)
@@ -133,32 +152,46 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
             F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed_rows"),
         )
         loaded = F.col("status").isin("ingested", "superseded")
-        ledger = status.join(counts, "path", "left").select(
+        count_cols = ("patient_rows", "exam_rows", "malformed_rows")
+        ledger = new_status.join(counts, "path", "left").select(
             "path", "status", "id_entidade", "delivery_patients", "delivery_exams",
-            *[F.when(loaded, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
-              for c in ("patient_rows", "exam_rows", "malformed_rows")],
+            *[F.when(loaded, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in count_cols],
             "modification_time",
         )
-        ledger = _batch_key(ledger, "path", "modification_time")
+        if prior is not None:
+            demoted = status.where(F.col("prior")).select("path", "status").join(
+                prior.select("path", "id_entidade", "delivery_patients", "delivery_exams", *count_cols,
+                             "modification_time"), "path")
+            ledger = ledger.unionByName(demoted)
+        if epoch is None:
+            ledger = _batch_key(ledger, "path", "modification_time").withColumn("epoch", F.lit(-1).cast("long"))
+        else:
+            ledger = ledger.withColumn("batch", F.lit(f"e{epoch:012d}")).withColumn("epoch", F.lit(epoch).cast("long"))
         write_partitioned(ledger, zones["ledger"], partition_cols=("batch",))
     finally:
         classified.unpersist()
         status.unpersist()
-    return read_ledger(landing.sparkSession, lake_dir)
+    return read_ledger(spark, lake_dir)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Latest ledger row per landing object (by modification time, then batch)."""
+    """Latest ledger row per landing object (by micro-batch epoch, then batch key)."""
     led = spark.read.parquet(zone_paths(lake_dir)["ledger"])
-    if "epoch" not in led.columns:
-        led = led.withColumn("epoch", F.lit(-1).cast("long"))
-    best = led.groupBy("path").agg(F.max(F.struct("epoch", "batch", *LEDGER_COLUMNS[1:])).alias("b"))
-    return best.select("path", *[F.col(f"b.{c}").alias(c) for c in LEDGER_COLUMNS[1:]])
+    fields = [*LEDGER_COLUMNS[1:], "modification_time"]
+    best = led.groupBy("path").agg(F.max(F.struct("epoch", "batch", *fields)).alias("b"))
+    return best.select("path", *[F.col(f"b.{c}").alias(c) for c in fields])
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the landing table into a fresh lake and return its ledger."""
-    return ingest_archives(read_table(spark, folder, "deliveries"), work_dir(spark, "lake"))
+    ledger = ingest_archives(read_table(spark, folder, "deliveries"), work_dir(spark, "lake"))
+    return ledger.select(*LEDGER_COLUMNS)
 
 
 # Loose member files -------------------------------------------------------
