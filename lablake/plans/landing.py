@@ -84,3 +84,63 @@ def parse_exam_lines(spark: SparkSession, folder: str, load_date=LOAD_DATE) -> D
 def parse_collection_date(spark: SparkSession, folder: str) -> DataFrame:
     exam_lines = _loose_data_lines(spark, folder).where(F.col("object") == "exames")
     return L.collection_dates(exam_lines).select("path", "line_no", "dt_text", "dt_coleta", "valid")
+
+
+# Reference SQL (DuckDB) for the loose-file queries.
+_LOOSE_CTE = """
+WITH f AS (
+  SELECT path, line_no, line, regexp_extract(path, '[^/]*$') AS b FROM member_lines
+),
+n AS (
+  SELECT *, CASE WHEN contains(b, '_') THEN lower(regexp_extract(b, '^[^_]*_([^_.]*)', 1)) END AS object FROM f
+),
+m AS (
+  SELECT *, CASE WHEN object IN ('pacientes', 'exames') THEN split_part(b, '_', 1) END AS id_entidade,
+            CASE WHEN object IN ('pacientes', 'exames') THEN regexp_extract(b, '^[^_]*_([^.]*)', 1) END AS delivery,
+            string_split(line, '|') AS fl
+  FROM n WHERE line_no > 0
+),
+c AS (
+  SELECT *,
+    CASE WHEN object NOT IN ('pacientes', 'exames') OR object IS NULL THEN NULL
+         WHEN contains(line, '�') THEN 'bad_encoding'
+         WHEN len(fl) < CASE WHEN object = 'pacientes' THEN 7 ELSE 8 END THEN 'short'
+         WHEN object = 'exames' AND fl[2] <> ''
+              AND NOT (regexp_full_match(fl[2], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                       AND try_strptime(fl[2], '%d/%m/%Y') IS NOT NULL) THEN 'bad_date'
+    END AS reason
+  FROM m
+)"""
+
+MALFORMED_LINES_SQL = _LOOSE_CTE + """
+SELECT path, line_no, line, reason FROM c WHERE reason IS NOT NULL"""
+
+
+def _parse_sql(load_date) -> tuple[str, str]:
+    lit = f"DATE '{load_date.isoformat()}'"
+    patients = _LOOSE_CTE + f"""
+SELECT path, line_no, fl[1], fl[2], fl[3], fl[7], fl[4], fl[5], fl[6], {lit}, id_entidade, delivery
+FROM c WHERE object = 'pacientes' AND reason IS NULL AND id_entidade IS NOT NULL"""
+    exams = _LOOSE_CTE + f"""
+SELECT path, line_no, fl[1], CASE WHEN fl[2] = '' THEN NULL ELSE try_strptime(fl[2], '%d/%m/%Y')::DATE END,
+       fl[3], fl[4], fl[5], fl[6], fl[7], fl[8], {lit}, id_entidade, delivery
+FROM c WHERE object = 'exames' AND reason IS NULL AND id_entidade IS NOT NULL"""
+    return patients, exams
+
+
+PARSE_PATIENT_LINES_SQL, PARSE_EXAM_LINES_SQL = _parse_sql(LOAD_DATE)
+
+PARSE_COLLECTION_DATE_SQL = _LOOSE_CTE + """
+SELECT path, line_no, fl[2],
+       CASE WHEN regexp_full_match(fl[2], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(fl[2], '%d/%m/%Y')::DATE END,
+       fl[2] = '' OR (regexp_full_match(fl[2], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                      AND try_strptime(fl[2], '%d/%m/%Y') IS NOT NULL)
+FROM c WHERE object = 'exames' AND len(fl) >= 2"""
+
+INGEST_LOOSE_MEMBERS_SQL = _LOOSE_CTE.replace("FROM n WHERE line_no > 0", "FROM n") + """
+SELECT path, b, CASE WHEN id_entidade IS NULL THEN 'refused' ELSE 'ingested' END, id_entidade, delivery, object,
+       CASE WHEN id_entidade IS NOT NULL
+            THEN count(*) FILTER (WHERE line_no > 0 AND reason IS NULL) END::BIGINT,
+       CASE WHEN id_entidade IS NOT NULL
+            THEN count(*) FILTER (WHERE line_no > 0 AND reason IS NOT NULL) END::BIGINT
+FROM c GROUP BY path, b, id_entidade, delivery, object"""
