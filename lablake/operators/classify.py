@@ -53,7 +53,7 @@ def build_pipeline(reg_param: float = 0.001, num_features: int = 1 << 16) -> Pip
         StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="error",
                       stringOrderType="alphabetAsc"),
         LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                           regParam=reg_param, maxIter=300, tol=1e-9, standardization=False),
+                           regParam=reg_param, maxIter=100, tol=1e-6, standardization=False),
     ])
 
 
