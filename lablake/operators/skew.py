@@ -50,10 +50,10 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
     capped at max_buckets, so each bucket holds about min_share of the rows.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    total = counts.agg(F.sum(_ROWS).alias(_TOTAL))
-    threshold = F.col(_TOTAL) * F.lit(float(min_share))
+    # The total row count is a scalar subquery: computed once, used as a literal.
+    threshold = counts.agg(F.sum(_ROWS).alias(_TOTAL)).scalar() * F.lit(float(min_share))
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts
         .where(F.col(_ROWS) >= threshold)
         .select(*keys, F.least(F.lit(max_buckets), F.ceil(F.col(_ROWS) / threshold)).cast("int").alias(_BUCKETS))
     )

@@ -121,9 +121,8 @@ def _batch_key(df: DataFrame, *cols: str) -> DataFrame:
     replay leaves the ledger unchanged.
     """
     h = F.xxhash64(*[F.col(c) for c in cols])
-    key = df.agg(F.bit_xor(h).alias("__k"), F.count(F.lit(1)).alias("__n"))
-    key = key.select(F.concat(F.lit("b"), F.hex(F.xxhash64("__k", "__n"))).alias("batch"))
-    return df.crossJoin(key)
+    key = df.agg(F.concat(F.lit("b"), F.hex(F.xxhash64(F.bit_xor(h), F.count(F.lit(1))))).alias("batch"))
+    return df.withColumn("batch", key.scalar())
 
 
 def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE,
