@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ZONE_PARTITIONS = ("id_entidade", "delivery")
@@ -21,11 +20,13 @@ ZONE_PARTITIONS = ("id_entidade", "delivery")
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] = ZONE_PARTITIONS) -> None:
     """Replace the partitions present in df; keep the others.
 
-    Rows are clustered by the partition columns first so each task writes
-    few files per partition.
+    Rows are clustered by the partition columns so each task writes few
+    files per partition.  The rebalance hint lets adaptive execution split a
+    partition that is much larger than the rest (a dominant provider's
+    delivery) over several tasks, and merge small ones.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_cols])
+        df.hint("rebalance", *partition_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
