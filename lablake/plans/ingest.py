@@ -57,30 +57,27 @@ def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame |
     one with the latest modification time (then greatest path) is ingested;
     the others are superseded.  Archives already ingested in earlier runs
     (prior_ledger) compete too; when one of them loses, a `superseded` row
-    for it is returned as well, with `prior` true.  The window sorts one row
-    per archive.
+    for it is returned as well, with `prior` true.  One window pass sorts one
+    row per archive; incomplete archives form windows of their own.
     """
-    a = assess_archives(landing, lake_root)
     cols = ["path", "modification_time", "id_entidade", "delivery_patients", "delivery_exams"]
-    cand = a.where("complete").select(*cols, F.lit(False).alias("prior"))
+    cand = assess_archives(landing, lake_root).select(*cols, "admitted", "complete", F.lit(False).alias("prior"))
     if prior_ledger is not None:
-        cand = cand.unionByName(prior_ledger.where(F.col("status") == "ingested")
-                                .select(*cols, F.lit(True).alias("prior")))
-    w = Window.partitionBy(F.col("id_entidade"), delivery_number("delivery_patients")).orderBy(
-        F.col("modification_time").desc(), F.col("path").desc())
-    ranked = cand.withColumn("status", F.when(F.row_number().over(w) == 1, "ingested").otherwise("superseded"))
-    new = a.join(ranked.where(~F.col("prior")).select("path", "status"), "path", "left").select(
-        "path", "modification_time",
-        F.when(~F.col("admitted"), "not_admitted").when(~F.col("complete"), "refused")
-        .otherwise(F.col("status")).alias("status"),
-        *[F.when(F.col("complete"), F.col(c)).alias(c) for c in ("id_entidade", "delivery_patients", "delivery_exams")],
-        F.lit(False).alias("prior"),
+        cand = cand.unionByName(prior_ledger.where(F.col("status") == "ingested").select(
+            *cols, F.lit(True).alias("admitted"), F.lit(True).alias("complete"), F.lit(True).alias("prior")))
+    complete = F.col("complete")
+    w = Window.partitionBy(
+        F.when(complete, F.col("id_entidade")).otherwise(F.col("path")),
+        F.when(complete, delivery_number("delivery_patients")),
+    ).orderBy(F.col("modification_time").desc(), F.col("path").desc())
+    status = (F.when(~F.col("admitted"), "not_admitted").when(~complete, "refused")
+              .when(F.row_number().over(w) == 1, "ingested").otherwise("superseded"))
+    ranked = cand.select(
+        "path", "modification_time", status.alias("status"),
+        *[F.when(complete, F.col(c)).alias(c) for c in ("id_entidade", "delivery_patients", "delivery_exams")],
+        "prior",
     )
-    if prior_ledger is None:
-        return new
-    demoted = ranked.where(F.col("prior") & (F.col("status") == "superseded")).select(
-        "path", "modification_time", "status", "id_entidade", "delivery_patients", "delivery_exams", "prior")
-    return new.unionByName(demoted)
+    return ranked.where(~F.col("prior") | (F.col("status") == "superseded"))
 
 
 def classified_archive_lines(landing: DataFrame, status: DataFrame, lake_root: str) -> DataFrame:

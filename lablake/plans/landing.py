@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lablake.functions import is_admitted, relative_name
 from lablake.operators import lines as L
 from lablake.plans.params import LAKE_ROOT, LOAD_DATE
 from lablake.sources import archives
@@ -48,8 +49,8 @@ def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def zip_expand_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Byte lines of the chosen members of admitted archives."""
     landing = read_table(spark, folder, "deliveries")
-    adm = admission(landing, LAKE_ROOT).where("admitted").select("path")
-    admitted = landing.join(adm, "path", "left_semi")
+    # A filter on the path, not a join: archive bytes never enter a shuffle.
+    admitted = landing.where(is_admitted(relative_name("path", LAKE_ROOT)))
     return archives.expand_chosen_lines(admitted).select("path", "member", "line_no", "line")
 
 
