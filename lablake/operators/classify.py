@@ -4,14 +4,16 @@ Featurisation is part of the saved pipeline (a SQL stage), so a reloaded
 model labels new text exactly as it was trained.  Features come from the
 normalised result only, so case and white-space runs never change a label:
 word tokens, word bigrams, the first word, a digit/letter shape ('<9,9',
-'9.9,9', 'a a') and a length bucket.  A multinomial logistic regression
-learns the labels; noisy labels are outvoted by their clean neighbours.
+'9.9,9', 'a a') and a length bucket.  A multinomial naive Bayes model learns
+the labels in one aggregation pass over the labelled rows, so training cost
+grows linearly with them; noisy labels are outvoted by their clean
+neighbours.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +48,13 @@ FROM (SELECT *, filter(split(__norm, '{non_word}'), x -> x != '') AS __words
 """
 
 
-def build_pipeline(reg_param: float = 0.001, num_features: int = 1 << 16) -> Pipeline:
+def build_pipeline(smoothing: float = 0.5, num_features: int = 1 << 16) -> Pipeline:
     return Pipeline(stages=[
         SQLTransformer(statement=token_sql()),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
         StringIndexer(inputCol="label", outputCol="label_idx", handleInvalid="error",
                       stringOrderType="alphabetAsc"),
-        LogisticRegression(featuresCol="features", labelCol="label_idx", family="multinomial",
-                           regParam=reg_param, maxIter=100, tol=1e-6, standardization=False),
+        NaiveBayes(featuresCol="features", labelCol="label_idx", modelType="multinomial", smoothing=smoothing),
     ])
 
 

@@ -8,13 +8,20 @@ Arrow batches, so memory stays near one archive plus one batch of lines.
 from __future__ import annotations
 
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The functions below run in Python workers on the executors.  Pickling this
+# module by value ships them with each job, so executors need no install of
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Member roles, tested in this order on the member's base name (case-sensitive).
 ROLE_MARKERS = (("dictionary", "Dicionario"), ("patients", "Pacientes"), ("exams", "Exames"))
 DATA_ROLES = ("patients", "exams")
