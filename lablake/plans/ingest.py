@@ -255,3 +255,23 @@ def upsert_raw_exams(spark: SparkSession, folder: str) -> DataFrame:
     seed_raw_zone(read_table(spark, folder, "raw_patients"), read_table(spark, folder, "raw_exams"), lake)
     ingest_archives(read_table(spark, folder, "deliveries"), lake)
     return read_raw(spark, lake)[1]
+
+
+# Quarantine summary ---------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed lines per provider, delivery, source and reason, over archives and loose files.
+
+    Archive lines count for the archives ingest stores (not superseded
+    ones); loose lines for files with a provider.  Providers use it to see
+    what could not be parsed, next to what was parsed and rejected.
+    """
+    landing = read_table(spark, folder, "deliveries")
+    status = archive_status(landing, LAKE_ROOT).where(~F.col("prior"))
+    archive = classified_archive_lines(landing, status, LAKE_ROOT).where(F.col("status") == "ingested").select(
+        "id_entidade", "delivery", F.lit("archive").alias("source"), "reason")
+    loose = L.classify(with_member_fields(read_table(spark, folder, "member_lines"))
+                       .where((F.col("line_no") > 0) & F.col("id_entidade").isNotNull())).select(
+        "id_entidade", "delivery", F.lit("loose").alias("source"), "reason")
+    bad = archive.unionByName(loose).where(F.col("reason").isNotNull())
+    return bad.groupBy("id_entidade", "delivery", "source", "reason").agg(F.count(F.lit(1)).alias("lines"))

@@ -60,3 +60,10 @@ def write_split(df: DataFrame, targets: dict[str, tuple]) -> None:
             writer(df.where(cond))
     finally:
         df.unpersist()
+
+
+def read_delivery(spark: SparkSession, path: str, schema: T.StructType, id_entidade: str, delivery: str) -> DataFrame:
+    """One delivery of a zone table; the filter prunes to its partition directory."""
+    from pyspark.sql import functions as F
+    return read_zone(spark, path, schema).where(
+        (F.col("id_entidade") == id_entidade) & (F.col("delivery") == delivery))

@@ -104,3 +104,13 @@ def test_lines_projected_from_order_tables(spark, data_root, name, expected):
     rows = service_rows(curation.hot_patients(p), curation.hot_exams(e), 2021)
     got += (rows.where(F.col("output") == "sp").count(), rows.where(F.col("output") == "other").count())
     assert got == expected
+
+
+def test_quarantine_summary_agrees_with_ledgers(spark, sf001):
+    from lablake.plans import ingest
+    summary = ingest.quarantine_summary(spark, sf001)
+    ledger = ingest.ingest_deliveries(spark, sf001).where(F.col("status") == "ingested")
+    loose = ingest.ingest_loose_members(spark, sf001).where(F.col("status") == "ingested")
+    by_source = {r.source: r.lines for r in summary.groupBy("source").agg(F.sum("lines").alias("lines")).collect()}
+    assert by_source["archive"] == ledger.agg(F.sum("malformed_rows")).first()[0]
+    assert by_source["loose"] == loose.agg(F.sum("malformed_rows")).first()[0]
