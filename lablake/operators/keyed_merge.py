@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lablake.operators.skew import BIG, SMALL, salted_pairs, unmatched
+from lablake.operators.skew import BIG, SMALL, heavy_keys, salted_pairs, unmatched
 
 JOIN_TYPES = ("left", "right", "inner", "outer")
 
@@ -75,11 +75,15 @@ def keyed_merge(
     if not lkeys:
         return _all_pairs(left, right, join_type, right_wins, out_cols)
 
+    big, big_keys = (right, rkeys) if salt_side == "right" else (left, lkeys)
+    heavy = heavy_keys(big, big_keys, min_share)
+    if heavy is None:
+        return _plain_merge(left, right, lkeys, rkeys, join_type, right_wins, out_cols)
     if salt_side == "right":
-        joined = salted_pairs(right, left, rkeys, lkeys, min_share)
+        joined = salted_pairs(right, left, rkeys, lkeys, heavy)
         lref, rref = SMALL, BIG
     else:
-        joined = salted_pairs(left, right, lkeys, rkeys, min_share)
+        joined = salted_pairs(left, right, lkeys, rkeys, heavy)
         lref, rref = BIG, SMALL
 
     def lc(c):
@@ -105,6 +109,32 @@ def keyed_merge(
     return result
 
 
+def _plain_merge(left: DataFrame, right: DataFrame, lkeys, rkeys, join_type: str, right_wins: bool,
+                 out_cols: list[str]) -> DataFrame:
+    """One Spark join when no key holds a large share of the rows."""
+    mark = "__lablake_present"
+    l = left.withColumn(mark, F.lit(True)).alias("__l")
+    r = right.withColumn(mark, F.lit(True)).alias("__r")
+    cond = None
+    for a, b in zip(lkeys, rkeys):
+        term = F.col(f"__l.`{a}`").eqNullSafe(F.col(f"__r.`{b}`"))
+        cond = term if cond is None else cond & term
+    how = {"inner": "inner", "left": "left", "right": "right", "outer": "full"}[join_type]
+    joined = l.join(r, cond, how)
+    winner_present = F.col(f"__r.{mark}" if right_wins else f"__l.{mark}").isNotNull()
+    cols = []
+    for c in out_cols:
+        if c in left.columns and c in right.columns:
+            lv, rv = F.col(f"__l.`{c}`"), F.col(f"__r.`{c}`")
+            win, lose = (rv, lv) if right_wins else (lv, rv)
+            cols.append(F.when(winner_present, win).otherwise(lose).alias(c))
+        elif c in left.columns:
+            cols.append(F.col(f"__l.`{c}`").alias(c))
+        else:
+            cols.append(F.col(f"__r.`{c}`").alias(c))
+    return joined.select(*cols)
+
+
 def _padded(rows: DataFrame, other: DataFrame, out_cols: list[str]) -> DataFrame:
     """rows with NULLs (typed as in `other`) for the columns they lack."""
     types = {f.name: f.dataType for f in other.schema.fields}

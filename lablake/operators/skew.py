@@ -18,13 +18,14 @@ distinct keys of the other side, which are pre-aggregated and so never skewed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _ROWS = "__lablake_key_rows"
-_TOTAL = "__lablake_total_rows"
 _BUCKETS = "__lablake_buckets"
 _SALT = "__lablake_salt"
 BIG = "__big"
@@ -43,20 +44,33 @@ def key_condition(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
 
 
 def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
-               max_buckets: int = 256) -> DataFrame:
+               max_buckets: int = 256) -> DataFrame | None:
     """Keys holding at least `min_share` of df's rows, with a salt bucket count each.
 
-    At most 1/min_share rows.  buckets = ceil(rows / (min_share * total)),
-    capped at max_buckets, so each bucket holds about min_share of the rows.
+    Runs one aggregation over the key columns (partial aggregation map-side)
+    to get the total and the largest key count.  When no key reaches the
+    share, returns None: no task can then receive more than `min_share` of
+    the rows through one key, and a plain join is safe.  Otherwise a second
+    pass collects the heavy keys, at most 1/min_share of them, and returns
+    them as a small local table.  buckets = ceil(rows / (min_share * total)),
+    capped at max_buckets.  Which keys are salted never changes a join's
+    result, only its balance.
     """
+    spark = df.sparkSession
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    # The total row count is a scalar subquery: computed once, used as a literal.
-    threshold = counts.agg(F.sum(_ROWS).alias(_TOTAL)).scalar() * F.lit(float(min_share))
-    return (
-        counts
-        .where(F.col(_ROWS) >= threshold)
-        .select(*keys, F.least(F.lit(max_buckets), F.ceil(F.col(_ROWS) / threshold)).cast("int").alias(_BUCKETS))
-    )
+    stats = counts.agg(F.sum(_ROWS).alias("total"), F.max(_ROWS).alias("top")).first()
+    if stats is None or stats["top"] is None:
+        return None
+    threshold = float(min_share) * stats["total"]
+    if stats["top"] < threshold:
+        return None
+    limit = int(math.ceil(1.0 / min_share)) + 1
+    rows = counts.where(F.col(_ROWS) >= F.lit(threshold)).limit(limit).collect()
+    key_fields = [f for f in df.schema.fields if f.name in keys]
+    schema = T.StructType([T.StructField(k, next(f.dataType for f in key_fields if f.name == k), True) for k in keys]
+                          + [T.StructField(_BUCKETS, T.IntegerType(), False)])
+    data = [tuple(r[k] for k in keys) + (int(min(max_buckets, math.ceil(r[_ROWS] / threshold))),) for r in rows]
+    return spark.createDataFrame(data, schema)
 
 
 def _tag(df: DataFrame, heavy: DataFrame, df_keys: Sequence[str], heavy_keys_: Sequence[str]) -> DataFrame:
@@ -65,20 +79,26 @@ def _tag(df: DataFrame, heavy: DataFrame, df_keys: Sequence[str], heavy_keys_: S
     for i, k in enumerate(df_keys):
         term = df[k].eqNullSafe(h[f"__h{i}"])
         cond = term if cond is None else cond & term
-    # Bounded by construction (<= 1/min_share rows), so a broadcast is safe.
+    # At most 1/min_share rows by construction, so a broadcast is safe.
     tagged = df.join(F.broadcast(h), cond, "left")
     return tagged.select(*[df[c] for c in df.columns], F.coalesce(F.col(_BUCKETS), F.lit(1)).alias(_BUCKETS))
 
 
 def salted_pairs(big: DataFrame, small: DataFrame, big_keys: Sequence[str], small_keys: Sequence[str],
-                 min_share: float = 0.001, max_buckets: int = 256) -> DataFrame:
-    """Inner equi-join (null-safe) with heavy keys of `big` salted.
+                 heavy: DataFrame | None) -> DataFrame:
+    """Inner equi-join (null-safe); with `heavy`, those keys of `big` are salted.
 
     The result keeps every column of both sides, addressable as
     F.col('__big.<name>') and F.col('__small.<name>').  Row multiplicity is
     exactly that of the plain join.
     """
-    heavy = heavy_keys(big, big_keys, min_share, max_buckets)
+    if heavy is None:
+        b, s = big.alias(BIG), small.alias(SMALL)
+        cond = None
+        for kb, ks in zip(big_keys, small_keys):
+            term = F.col(f"{BIG}.`{kb}`").eqNullSafe(F.col(f"{SMALL}.`{ks}`"))
+            cond = term if cond is None else cond & term
+        return b.join(s, cond, "inner")
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     b = _tag(big, heavy, big_keys, big_keys).withColumn(_SALT, F.pmod(row_hash, F.col(_BUCKETS).cast("long")))
     s = _tag(small, heavy, small_keys, big_keys).withColumn(
@@ -98,7 +118,7 @@ def skew_safe_inner_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
     Output: the key columns once, then big's other columns, then small's.
     """
     keys = list(keys)
-    joined = salted_pairs(big, small, keys, keys, min_share, max_buckets)
+    joined = salted_pairs(big, small, keys, keys, heavy_keys(big, keys, min_share, max_buckets))
     out = [F.col(f"{BIG}.`{k}`").alias(k) for k in keys]
     out += [F.col(f"{BIG}.`{c}`").alias(c) for c in big.columns if c not in keys]
     out += [F.col(f"{SMALL}.`{c}`").alias(c) for c in small.columns if c not in keys]

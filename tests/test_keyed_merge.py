@@ -24,7 +24,7 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("join_type", ["inner", "left", "right", "outer"])
-@pytest.mark.parametrize("min_share", [0.001, 0.3])
+@pytest.mark.parametrize("min_share", [0.001, 0.3, 0.9])
 def test_join_types_follow_collision_and_null_rules(sides, join_type, min_share):
     left, right = sides
     out = keyed_merge(left, right, join_type, {"left": ["k"], "right": ["k"]}, min_share=min_share)
