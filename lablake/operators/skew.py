@@ -64,8 +64,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
     threshold = float(min_share) * stats["total"]
     if stats["top"] < threshold:
         return None
-    limit = int(math.ceil(1.0 / min_share)) + 1
-    rows = counts.where(F.col(_ROWS) >= F.lit(threshold)).limit(limit).collect()
+    # Keys at or above min_share of the total: at most 1/min_share of them.
+    rows = counts.where(F.col(_ROWS) >= F.lit(threshold)).collect()
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType([T.StructField(k, next(f.dataType for f in key_fields if f.name == k), True) for k in keys]
                           + [T.StructField(_BUCKETS, T.IntegerType(), False)])

@@ -108,3 +108,20 @@ def test_superseded_and_refused_archives(spark, tmp_path):
     }
     exams = I.read_raw(spark, lake_dir)[1]
     assert exams.count() == 2
+
+
+def test_retire_moves_only_loaded_archives(spark, tmp_path):
+    import datetime as dt
+    import os
+
+    from lablake.plans.lake import retire_archives
+    landing_dir = str(tmp_path / "lake")
+    write_object(landing_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    write_object(landing_dir, "input/LABA_sem_mes.zip", golden_archive("LABA", 2))
+    root = "file:" + landing_dir
+    run = dt.datetime(2021, 6, 12, 1, 2, 3, 4)
+    rows = retire_archives(spark, read_landing(spark, landing_dir), str(tmp_path / "out"), run, root, move=True)
+    got = [(r.run_token, r.archived_path.rsplit("/", 2)[-2:]) for r in rows.collect()]
+    assert got == [("2021_06_12_01_02_03_000004", ["processed", "LABAAgosto_2021_06_12_01_02_03_000004.zip"])]
+    assert sorted(os.listdir(os.path.join(landing_dir, "processed"))) == ["LABAAgosto_2021_06_12_01_02_03_000004.zip"]
+    assert sorted(os.listdir(os.path.join(landing_dir, "input"))) == ["LABA_sem_mes.zip"]
