@@ -1,16 +1,12 @@
-"""Approximate summaries, samples, record linkage and result classification."""
+"""Approximate summaries and reproducible samples."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lablake.operators import classify, curation, estimates, linkage, notifications
+from lablake.operators import curation, estimates
 from lablake.operators.service import service_rows
-from lablake.plans.params import AS_OF_YEAR, LAKE_ROOT
-from lablake.session import shared_root, work_dir
+from lablake.plans.params import AS_OF_YEAR
 from lablake.sources.tables import read_table
 
 SAMPLE_FRACTION = 0.01
@@ -35,64 +31,3 @@ def sample_service_rows(spark: SparkSession, folder: str, fraction: float = SAMP
     p = curation.hot_patients(read_table(spark, folder, "raw_patients"))
     e = curation.hot_exams(read_table(spark, folder, "raw_exams"))
     return estimates.bernoulli_sample(service_rows(p, e, AS_OF_YEAR), fraction, seed)
-
-
-def link_patient_records(spark: SparkSession, folder: str) -> DataFrame:
-    shared_root(spark)
-    return linkage.link_patients(curation.hot_patients(read_table(spark, folder, "raw_patients")))
-
-
-def reconcile_landing_events(spark: SparkSession, folder: str) -> DataFrame:
-    return notifications.reconcile_landing_events(
-        read_table(spark, folder, "deliveries").select("path", "length"), read_table(spark, folder, "arrivals"),
-        LAKE_ROOT)
-
-
-RECONCILE_LANDING_EVENTS_SQL = """
-WITH o AS (SELECT DISTINCT CASE WHEN starts_with(path, 'file:/lake') THEN substr(path, 11) ELSE path END AS rel_name,
-                  length FROM deliveries),
-e AS (SELECT name AS rel_name, count(*) AS events, count(DISTINCT generation) AS generations,
-             arg_max(size, (generation, metageneration)) AS last_size FROM arrivals GROUP BY 1)
-SELECT coalesce(o.rel_name, e.rel_name), o.rel_name IS NOT NULL, coalesce(events, 0)::BIGINT,
-       coalesce(generations, 0)::BIGINT, e.last_size = o.length
-FROM o FULL JOIN e ON o.rel_name = e.rel_name
-"""
-
-
-def notification_latency(spark: SparkSession, folder: str) -> DataFrame:
-    return notifications.notification_latency(read_table(spark, folder, "arrivals"))
-
-
-NOTIFICATION_LATENCY_SQL = """
-SELECT (time_created AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT,
-       count(DISTINCT (bucket, name, generation))::BIGINT,
-       (count(*) - count(DISTINCT (event_id, bucket, name, generation, metageneration, size, content_type,
-                                   time_created, updated, published, self_link)))::BIGINT,
-       max(floor((epoch_us(published) - epoch_us(time_created)) / 1000000.0))::BIGINT
-FROM arrivals GROUP BY 1
-"""
-
-APPROX_DISTINCT_EXACT_SQL = "SELECT id_entidade, count(DISTINCT id_paciente)::DOUBLE FROM raw_exams GROUP BY 1"
-
-
-def classify_result_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on reviewer labels, save the model and its held-out accuracy, label every distinct result."""
-    labels = read_table(spark, folder, "result_labels")
-    held_out = (F.col("label_id") % 5) == 0
-    trial = classify.fit(labels.where(~held_out))
-    acc = classify.accuracy(trial, labels.where(held_out))
-    model = classify.fit(labels)
-    out = work_dir(spark, "result-classifier")
-    model.write().overwrite().save(f"{out}/model")
-    spark.createDataFrame([(json.dumps({"held_out_accuracy": acc}),)], "value string") \
-        .write.mode("overwrite").text(f"{out}/metrics")
-    texts = read_table(spark, folder, "raw_exams").select("de_exame", "de_analito", "de_resultado").distinct()
-    return classify.predict(model, texts).withColumnRenamed("predicted_label", "label")
-
-
-def held_out_accuracy(spark: SparkSession, folder: str) -> float:
-    labels = read_table(spark, folder, "result_labels")
-    held_out = (F.col("label_id") % 5) == 0
-    return classify.accuracy(classify.fit(labels.where(~held_out)), labels.where(held_out))
-
-

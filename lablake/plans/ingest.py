@@ -28,7 +28,7 @@ from lablake.sources.archives import expand_chosen_lines
 from lablake.sources.landing import assess_archives
 from lablake.sources.loose import with_member_fields
 from lablake.sources.tables import read_table
-from lablake.session import work_dir
+from lablake.session import path_exists, work_dir
 
 LEDGER_COLUMNS = ["path", "status", "id_entidade", "delivery_patients", "delivery_exams",
                   "patient_rows", "exam_rows", "malformed_rows"]
@@ -132,7 +132,7 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     """
     spark = landing.sparkSession
     zones = zone_paths(lake_dir)
-    prior = read_ledger(spark, lake_dir) if epoch is not None and _exists(spark, zones["ledger"]) else None
+    prior = read_ledger(spark, lake_dir) if epoch is not None and path_exists(spark, zones["ledger"]) else None
     status = archive_status(landing, lake_root, prior).persist(StorageLevel.MEMORY_AND_DISK)
     new_status = status.where(~F.col("prior"))
     classified = classified_archive_lines(landing, new_status, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
@@ -170,12 +170,6 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     return read_ledger(spark, lake_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Latest ledger row per landing object (by micro-batch epoch, then batch key)."""
     led = spark.read.parquet(zone_paths(lake_dir)["ledger"])

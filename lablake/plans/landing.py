@@ -1,4 +1,4 @@
-"""Landing archives and member lines: admission, manifest, names and parsing."""
+"""Landing archives, notifications and member lines: admission, manifest, names, parsing."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lablake.functions import is_admitted, relative_name
 from lablake.operators import lines as L
+from lablake.operators import notifications
 from lablake.plans.params import LAKE_ROOT, LOAD_DATE
 from lablake.sources import archives
 from lablake.sources.landing import admission, assess_archives, member_names
@@ -145,3 +146,34 @@ SELECT path, b, CASE WHEN id_entidade IS NULL THEN 'refused' ELSE 'ingested' END
        CASE WHEN id_entidade IS NOT NULL
             THEN count(*) FILTER (WHERE line_no > 0 AND reason IS NOT NULL) END::BIGINT
 FROM c GROUP BY path, b, id_entidade, delivery, object"""
+
+
+def reconcile_landing_events(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.reconcile_landing_events(
+        read_table(spark, folder, "deliveries").select("path", "length"), read_table(spark, folder, "arrivals"),
+        LAKE_ROOT)
+
+
+RECONCILE_LANDING_EVENTS_SQL = """
+WITH o AS (SELECT DISTINCT CASE WHEN starts_with(path, 'file:/lake') THEN substr(path, 11) ELSE path END AS rel_name,
+                  length FROM deliveries),
+e AS (SELECT name AS rel_name, count(*) AS events, count(DISTINCT generation) AS generations,
+             arg_max(size, (generation, metageneration)) AS last_size FROM arrivals GROUP BY 1)
+SELECT coalesce(o.rel_name, e.rel_name), o.rel_name IS NOT NULL, coalesce(events, 0)::BIGINT,
+       coalesce(generations, 0)::BIGINT, e.last_size = o.length
+FROM o FULL JOIN e ON o.rel_name = e.rel_name
+"""
+
+
+def notification_latency(spark: SparkSession, folder: str) -> DataFrame:
+    return notifications.notification_latency(read_table(spark, folder, "arrivals"))
+
+
+NOTIFICATION_LATENCY_SQL = """
+SELECT (time_created AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT,
+       count(DISTINCT (bucket, name, generation))::BIGINT,
+       (count(*) - count(DISTINCT (event_id, bucket, name, generation, metageneration, size, content_type,
+                                   time_created, updated, published, self_link)))::BIGINT,
+       max(floor((epoch_us(published) - epoch_us(time_created)) / 1000000.0))::BIGINT
+FROM arrivals GROUP BY 1
+"""

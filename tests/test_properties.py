@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lablake import schemas
 from lablake.operators import classify, curation, estimates, linkage
+from lablake.plans import classify as C
 from lablake.plans import estimates as E
 from lablake.sinks import exports
 from lablake.sources.tables import read_table
@@ -132,7 +133,7 @@ def test_sample_is_reproducible_bounded_and_a_subset(spark, data_root):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "sf0.1"])
 def test_classifier_held_out_accuracy(spark, data_root, folder_name):
-    assert E.held_out_accuracy(spark, f"{data_root}/{folder_name}") >= 0.95
+    assert C.held_out_accuracy(spark, f"{data_root}/{folder_name}") >= 0.95
 
 
 def test_classifier_ignores_case_and_spacing_and_reloads(spark, sf001, tmp_path):
@@ -151,7 +152,7 @@ def test_classifier_ignores_case_and_spacing_and_reloads(spark, sf001, tmp_path)
 
 
 def test_classifier_labels_every_distinct_result(spark, sf001):
-    out = E.classify_result_text(spark, sf001)
+    out = C.classify_result_text(spark, sf001)
     raw = read_table(spark, sf001, "raw_exams").select("de_exame", "de_analito", "de_resultado").distinct()
     assert out.count() == raw.count()
     assert {r.label for r in out.select("label").distinct().collect()} <= set(classify.LABELS)
