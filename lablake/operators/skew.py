@@ -21,6 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,25 +48,28 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
                max_buckets: int = 256) -> DataFrame | None:
     """Keys holding at least `min_share` of df's rows, with a salt bucket count each.
 
-    Runs one aggregation over the key columns (partial aggregation map-side)
-    to get the total and the largest key count.  When no key reaches the
-    share, returns None: no task can then receive more than `min_share` of
-    the rows through one key, and a plain join is safe.  Otherwise a second
-    pass collects the heavy keys, at most 1/min_share of them, and returns
-    them as a small local table.  buckets = ceil(rows / (min_share * total)),
+    Aggregates the key columns once (partial aggregation map-side) and keeps
+    the per-key counts while it reads the total and the largest count from
+    them.  When no key reaches the share, returns None: no task can then
+    receive more than `min_share` of the rows through one key, and a plain
+    join is safe.  Otherwise the heavy keys, at most 1/min_share of them, are
+    collected and returned as a small local table.  buckets = ceil(rows / (min_share * total)),
     capped at max_buckets.  Which keys are salted never changes a join's
     result, only its balance.
     """
     spark = df.sparkSession
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS))
-    stats = counts.agg(F.sum(_ROWS).alias("total"), F.max(_ROWS).alias("top")).first()
-    if stats is None or stats["top"] is None:
-        return None
-    threshold = float(min_share) * stats["total"]
-    if stats["top"] < threshold:
-        return None
-    # Keys at or above min_share of the total: at most 1/min_share of them.
-    rows = counts.where(F.col(_ROWS) >= F.lit(threshold)).collect()
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = counts.agg(F.sum(_ROWS).alias("total"), F.max(_ROWS).alias("top")).first()
+        if stats is None or stats["top"] is None:
+            return None
+        threshold = float(min_share) * stats["total"]
+        if stats["top"] < threshold:
+            return None
+        # Keys at or above min_share of the total: at most 1/min_share of them.
+        rows = counts.where(F.col(_ROWS) >= F.lit(threshold)).collect()
+    finally:
+        counts.unpersist()
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType([T.StructField(k, next(f.dataType for f in key_fields if f.name == k), True) for k in keys]
                           + [T.StructField(_BUCKETS, T.IntegerType(), False)])
