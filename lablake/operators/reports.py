@@ -140,15 +140,24 @@ ATTRIBUTES = ["ic_sexo", "aa_nascimento", "cd_pais", "cd_uf", "cd_municipio", "c
 
 
 def patient_attribute_conflicts(raw_patients: DataFrame) -> DataFrame:
-    """Patients with more than one distinct attribute tuple across their raw rows."""
-    versions = raw_patients.groupBy(*PATIENT_KEY, *ATTRIBUTES).agg(F.collect_set("delivery").alias("dels"))
-    aggs = [F.count(F.lit(1)).alias("versions"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("dels")))).cast("long").alias("deliveries")]
+    """Patients with more than one distinct attribute tuple across their raw rows.
+
+    Versions are counted from one row per (patient, attribute tuple); an
+    attribute changed when it takes more than one value among them, NULL
+    counting as a value.  Deliveries are a distinct count per patient.  Both
+    are aggregates, so no patient's rows are gathered in one place.
+    """
+    versions = raw_patients.groupBy(*PATIENT_KEY, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
+    aggs = [F.count(F.lit(1)).alias("versions")]
     for a in ATTRIBUTES:
         aggs.append((F.countDistinct(a) + F.max(F.col(a).isNull().cast("int"))).alias(f"__n_{a}"))
-    per = versions.groupBy(*PATIENT_KEY).agg(*aggs)
+    per = versions.groupBy(*PATIENT_KEY).agg(*aggs).where(F.col("versions") >= 2)
+    deliveries = raw_patients.groupBy(*[F.col(k).alias(f"__d_{k}") for k in PATIENT_KEY]).agg(
+        F.countDistinct("delivery").alias("deliveries"))
+    cond = F.col("id_entidade").eqNullSafe(F.col("__d_id_entidade")) & F.col("id_paciente").eqNullSafe(
+        F.col("__d_id_paciente"))
     changed = F.array_compact(F.array(*[F.when(F.col(f"__n_{a}") > 1, F.lit(a)) for a in ATTRIBUTES]))
-    return per.where(F.col("versions") >= 2).select(*PATIENT_KEY, "versions", "deliveries", changed.alias("changed"))
+    return per.join(deliveries, cond).select(*PATIENT_KEY, "versions", "deliveries", changed.alias("changed"))
 
 
 def orphan_exams(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
