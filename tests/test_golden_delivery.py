@@ -125,3 +125,20 @@ def test_retire_moves_only_loaded_archives(spark, tmp_path):
     assert got == [("2021_06_12_01_02_03_000004", ["processed", "LABAAgosto_2021_06_12_01_02_03_000004.zip"])]
     assert sorted(os.listdir(os.path.join(landing_dir, "processed"))) == ["LABAAgosto_2021_06_12_01_02_03_000004.zip"]
     assert sorted(os.listdir(os.path.join(landing_dir, "input"))) == ["LABA_sem_mes.zip"]
+
+
+def test_loose_files_keep_blank_lines_and_bad_bytes(spark, tmp_path):
+    from lablake.plans.ingest import ingest_loose
+    from lablake.sources.loose import read_loose_files
+    folder = tmp_path / "avulsos"
+    folder.mkdir()
+    # Made-up member files: CRLF endings, a blank line, a Latin-1 byte, an empty file.
+    (folder / "LABA_Pacientes_3.csv").write_bytes(b"H|E|A|D\r\np01|F|1980|SP|X|01310|BR\r\n\r\np02|M|19\xe70|SP|X|1|BR\r\n")
+    (folder / "LABA_Exames_3.csv").write_bytes(b"")
+    lines = read_loose_files(spark, str(folder))
+    got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [("LABA_Pacientes_3.csv", 0, "H|E|A|D"), ("LABA_Pacientes_3.csv", 1, "p01|F|1980|SP|X|01310|BR"),
+                   ("LABA_Pacientes_3.csv", 2, ""), ("LABA_Pacientes_3.csv", 3, "p02|M|19�0|SP|X|1|BR")]
+    ledger = ingest_loose(lines, str(tmp_path / "lake"), LOAD_DATE)
+    row = ledger.collect()[0]
+    assert (row.status, row.data_rows, row.malformed_rows) == ("ingested", 1, 2)
