@@ -126,13 +126,17 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
                     lake_root: str = LAKE_ROOT, epoch: int | None = None) -> DataFrame:
     """Ingest landing objects into lake_dir; returns the lake's ledger (latest row per object).
 
-    With `epoch` (a micro-batch id) the archives compete with those already
-    ingested in the lake, and the batch's ledger rows go to partition
-    e<epoch>; otherwise the batch is keyed by a hash of its input.
+    The archives compete with those already ingested in the lake (other than
+    the paths given now), so an older resend never replaces a newer delivery
+    loaded earlier.  With `epoch` (a micro-batch id) the ledger rows go to
+    partition e<epoch>; otherwise the batch is keyed by a hash of its input,
+    so a replay rewrites the same partition with the same rows.
     """
     spark = landing.sparkSession
     zones = zone_paths(lake_dir)
-    prior = read_ledger(spark, lake_dir) if epoch is not None and path_exists(spark, zones["ledger"]) else None
+    prior = None
+    if path_exists(spark, zones["ledger"]):
+        prior = read_ledger(spark, lake_dir).join(landing.select("path"), "path", "left_anti")
     status = archive_status(landing, lake_root, prior).persist(StorageLevel.MEMORY_AND_DISK)
     new_status = status.where(~F.col("prior"))
     classified = classified_archive_lines(landing, new_status, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
@@ -171,10 +175,16 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
 
 
 def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Latest ledger row per landing object (by micro-batch epoch, then batch key)."""
+    """Current ledger row per landing object.
+
+    An archive's status only moves from ingested to superseded (a newer
+    archive of the same delivery arrived), so superseded rows rank first,
+    then the latest micro-batch, then the batch key.
+    """
     led = spark.read.parquet(zone_paths(lake_dir)["ledger"])
     fields = [*LEDGER_COLUMNS[1:], "modification_time"]
-    best = led.groupBy("path").agg(F.max(F.struct("epoch", "batch", *fields)).alias("b"))
+    rank = F.when(F.col("status") == "superseded", 2).when(F.col("status") == "ingested", 1).otherwise(0)
+    best = led.groupBy("path").agg(F.max(F.struct(rank.alias("rank"), "epoch", "batch", *fields)).alias("b"))
     return best.select("path", *[F.col(f"b.{c}").alias(c) for c in fields])
 
 

@@ -142,3 +142,21 @@ def test_loose_files_keep_blank_lines_and_bad_bytes(spark, tmp_path):
     ledger = ingest_loose(lines, str(tmp_path / "lake"), LOAD_DATE)
     row = ledger.collect()[0]
     assert (row.status, row.data_rows, row.malformed_rows) == ("ingested", 1, 2)
+
+
+def test_later_batch_with_older_resend_does_not_replace_newer(spark, tmp_path):
+    from tests.golden import EXAMS, PATIENTS, zip_bytes
+    newer_dir, older_dir = str(tmp_path / "n"), str(tmp_path / "o")
+    short = zip_bytes({"LABA_Pacientes_1.csv": PATIENTS.encode(),
+                       "LABA_Exames_1.csv": "\n".join(EXAMS.splitlines()[:3]).encode()})
+    write_object(newer_dir, "input/LABAAgosto_reenvio.zip", short, mtime=1_600_100_000)
+    write_object(older_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1), mtime=1_600_000_000)
+    lake = str(tmp_path / "lake")
+    I.ingest_archives(read_landing(spark, newer_dir), lake, LOAD_DATE, "file:" + newer_dir)
+    ledger = I.ingest_archives(read_landing(spark, older_dir), lake, LOAD_DATE, "file:" + older_dir)
+    status = {r.path.rsplit("/", 1)[-1]: r.status for r in ledger.collect()}
+    assert status == {"LABAAgosto_reenvio.zip": "ingested", "LABAAgosto.zip": "superseded"}
+    assert I.read_raw(spark, lake)[1].count() == 2
+    # A replay of the older batch changes nothing.
+    again = I.ingest_archives(read_landing(spark, older_dir), lake, LOAD_DATE, "file:" + older_dir)
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, ledger.collect()))
