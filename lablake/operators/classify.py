@@ -49,6 +49,7 @@ FROM (SELECT *, filter(split(__norm, '{non_word}'), x -> x != '') AS __words
 
 
 def build_pipeline(smoothing: float = 0.5, num_features: int = 1 << 16) -> Pipeline:
+    """Featurisation, hashing, label indexing and naive Bayes, untrained."""
     return Pipeline(stages=[
         SQLTransformer(statement=token_sql()),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
@@ -73,6 +74,7 @@ def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def accuracy(model: PipelineModel, labelled: DataFrame) -> float:
+    """Share of labelled rows whose predicted label equals the reviewer label."""
     scored = predict(model, labelled.where(F.col("label").isNotNull()))
     row = scored.agg(F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("acc")).first()
     return float(row["acc"]) if row["acc"] is not None else float("nan")

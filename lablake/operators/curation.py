@@ -59,6 +59,7 @@ def exam_rules() -> list[Rule]:
 
 
 def all_pass(rules: Sequence[Rule]) -> Column:
+    """AND of every rule's predicate."""
     cond = F.lit(True)
     for _, passes in rules:
         cond = cond & passes
@@ -91,6 +92,7 @@ def hot_patients(raw: DataFrame) -> DataFrame:
 
 
 def rejected_patients(raw: DataFrame) -> DataFrame:
+    """Rejected patients with reject_reasons (exact complement of hot_patients)."""
     rules = patient_rules()
     return recode_placeholders(raw).where(~all_pass(rules)).withColumn("reject_reasons", reject_reasons(rules))
 
@@ -101,6 +103,7 @@ def hot_exams(raw: DataFrame) -> DataFrame:
 
 
 def rejected_exams(raw: DataFrame) -> DataFrame:
+    """Rejected exams with reject_reasons (exact complement of hot_exams)."""
     rules = exam_rules()
     return normalize_results(raw).where(~all_pass(rules)).withColumn("reject_reasons", reject_reasons(rules))
 

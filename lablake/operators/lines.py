@@ -26,6 +26,7 @@ def decode_utf8(binary_line) -> Column:
 
 
 def fields_of(line: Column) -> Column:
+    """The line split at every '|', keeping empty and trailing fields."""
     return F.split(line, r"\|", -1)
 
 

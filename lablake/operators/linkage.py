@@ -23,7 +23,8 @@ def _usable(c: F.Column) -> F.Column:
 
 def linkable(c_sex, c_year, c_city, c_post) -> F.Column:
     """Rows with a definite sex, a four-digit birth year and a known city and postcode."""
-    return c_sex.isin("F", "M") & F.coalesce(c_year.rlike(r"^[0-9]{4}\z"), F.lit(False)) & _usable(c_city) & _usable(c_post)
+    year_ok = F.coalesce(c_year.rlike(r"^[0-9]{4}\z"), F.lit(False))
+    return c_sex.isin("F", "M") & year_ok & _usable(c_city) & _usable(c_post)
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -46,6 +47,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
 
 def link_patients(hot_patients: DataFrame) -> DataFrame:
+    """Cluster id (smallest member label) and cluster size for every accepted patient."""
     keyed = hot_patients.withColumn("node", F.concat(F.col("id_entidade"), F.lit("|"), F.col("id_paciente")))
     nodes = keyed.select("node", "id_entidade", "id_paciente").distinct()
     ok = linkable(F.col("ic_sexo"), F.col("aa_nascimento"), F.col("cd_municipio"), F.col("cd_cepreduzido"))

@@ -45,6 +45,7 @@ def quality_report_by_delivery(curated_patients: DataFrame, curated_exams: DataF
 
 
 def reject_reason_counts(curated_patients: DataFrame, curated_exams: DataFrame) -> DataFrame:
+    """Rejected rows per provider, source table and reason; a row counts once per reason."""
     def side(df, source):
         return df.where(~F.col("accepted")).select(
             "id_entidade", F.lit(source).alias("source"), F.explode("reject_reasons").alias("reason"))
@@ -53,6 +54,7 @@ def reject_reason_counts(curated_patients: DataFrame, curated_exams: DataFrame)
 
 
 def exams_per_patient(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
+    """Accepted exams per patient: rows, distinct exam names, date range, and whether the patient is accepted."""
     per_patient = hot_exams.groupBy(*PATIENT_KEY).agg(
         F.count(F.lit(1)).alias("exam_rows"),
         F.countDistinct("de_exame").alias("distinct_exams"),
@@ -111,6 +113,8 @@ def _dated_lags(hot_exams: DataFrame) -> DataFrame:
 
 
 def late_exam_arrivals(hot_exams: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per delivery: dated accepted exams, those loaded over `late_days` after collection,
+    future-dated ones and the largest lag."""
     return _dated_lags(hot_exams).groupBy("id_entidade", "delivery").agg(
         F.count(F.lit(1)).alias("dated_rows"), _ones(F.col("lag") > late_days).alias("late_rows"),
         _ones(F.col("lag") < 0).alias("future_rows"), F.max("lag").cast("int").alias("max_lag_days"))
@@ -161,6 +165,7 @@ def patient_attribute_conflicts(raw_patients: DataFrame) -> DataFrame:
 
 
 def orphan_exams(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
+    """Per provider: accepted exams whose patient is not accepted, as rows and distinct patients."""
     per_patient = hot_exams.groupBy(*PATIENT_KEY).agg(F.count(F.lit(1)).alias("n"))
     orphans = unmatched(per_patient, hot_patients, PATIENT_KEY, PATIENT_KEY)
     return orphans.groupBy("id_entidade").agg(F.sum("n").cast("long").alias("orphan_rows"),
@@ -168,6 +173,7 @@ def orphan_exams(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
 
 
 def patients_without_exams(hot_patients: DataFrame, hot_exams: DataFrame) -> DataFrame:
+    """Accepted patients with no accepted exam, with their row counts."""
     per_patient = hot_patients.groupBy(*PATIENT_KEY).agg(F.count(F.lit(1)).alias("patient_rows"))
     return unmatched(per_patient, hot_exams, PATIENT_KEY, PATIENT_KEY)
 
@@ -188,6 +194,7 @@ def latest_patient_snapshot(raw_patients: DataFrame) -> DataFrame:
 
 
 def analyte_numeric_profile(hot_exams: DataFrame) -> DataFrame:
+    """Per exam, analyte and unit: rows, plain-number rows and their min, max and mean."""
     v = numeric_value("de_resultado")
     return hot_exams.select("de_exame", "de_analito", "cd_unidade", v.alias("v")).groupBy(
         "de_exame", "de_analito", "cd_unidade").agg(
@@ -196,6 +203,7 @@ def analyte_numeric_profile(hot_exams: DataFrame) -> DataFrame:
 
 
 def out_of_range_results(hot_exams: DataFrame) -> DataFrame:
+    """Per provider, exam and analyte: numeric results with a LOW a HIGH range, and how many fall below or above."""
     checked = hot_exams.select(
         "id_entidade", "de_exame", "de_analito", numeric_value("de_resultado").alias("v"),
         reference_range(normalize_text("de_valor_referencia")).alias("rng"),
@@ -206,11 +214,13 @@ def out_of_range_results(hot_exams: DataFrame) -> DataFrame:
 
 
 def daily_exam_volume(hot_exams: DataFrame) -> DataFrame:
+    """Accepted exam rows and distinct patients per provider and collection day."""
     return hot_exams.groupBy("id_entidade", "dt_coleta").agg(
         F.count(F.lit(1)).alias("exam_rows"), F.countDistinct("id_paciente").alias("patients"))
 
 
 def latest_result_per_analyte(hot_exams: DataFrame) -> DataFrame:
+    """Most recent accepted result per patient, exam and analyte, with the group's row count."""
     key = ["id_entidade", "id_paciente", "de_exame", "de_analito"]
     order = F.struct("dt_coleta", "data_carga", "de_resultado", "cd_unidade", "de_valor_referencia", "de_origem")
     best = (hot_exams.where(F.col("dt_coleta").isNotNull()).groupBy(*key)
@@ -220,6 +230,7 @@ def latest_result_per_analyte(hot_exams: DataFrame) -> DataFrame:
 
 
 def age_profile_by_state(hot_patients: DataFrame, as_of_year: int) -> DataFrame:
+    """Distinct accepted patients per state, sex and ten-year age band (NULL band when the age is not derivable)."""
     banded = hot_patients.select(
         "cd_uf", "ic_sexo", age_band(derive_age("aa_nascimento", as_of_year)).alias("age_band"), *PATIENT_KEY)
     return (banded.distinct().groupBy("cd_uf", "ic_sexo", "age_band")

@@ -28,6 +28,7 @@ def classify_result_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out_accuracy(spark: SparkSession, folder: str) -> float:
+    """Accuracy on labels whose label_id is divisible by 5, training on the others."""
     labels = read_table(spark, folder, "result_labels")
     held_out = (F.col("label_id") % 5) == 0
     return classify.accuracy(classify.fit(labels.where(~held_out)), labels.where(held_out))

@@ -14,14 +14,17 @@ SAMPLE_SEED = 20210612
 
 
 def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of distinct patient ids per provider in the raw exams."""
     return estimates.approx_distinct_patients(read_table(spark, folder, "raw_exams"))
 
 
 def approx_result_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of numeric accepted results per exam and analyte."""
     return estimates.approx_result_quantiles(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
 def approx_top_exam_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most frequent normalised exam names among accepted exams."""
     return estimates.top_exam_names(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 

@@ -38,6 +38,7 @@ RAW_EXAM_COLUMNS = schemas.RAW_EXAMS.fieldNames() + ["path", "line_no"]
 
 
 def zone_paths(lake_dir: str) -> dict[str, str]:
+    """Folders of the lake's zones below lake_dir."""
     return {
         "raw_patients": f"{lake_dir}/raw/patients",
         "raw_exams": f"{lake_dir}/raw/exams",
@@ -107,6 +108,7 @@ def raw_rows(classified: DataFrame, load_date: dt.date) -> tuple[DataFrame, Data
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
+    """Malformed lines with their bytes, reason, provider and delivery."""
     return classified.where(F.col("reason").isNotNull()).select(
         "path", "member", "line_no", F.col("line_bytes").alias("line"), "reason", "id_entidade", "delivery")
 
@@ -231,6 +233,7 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
 
 
 def ingest_loose_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the loose member lines into a fresh lake and return one ledger row per file."""
     return ingest_loose(read_table(spark, folder, "member_lines"), work_dir(spark, "lake"))
 
 
@@ -248,6 +251,7 @@ def seed_raw_zone(raw_patients: DataFrame, raw_exams: DataFrame, lake_dir: str)
 
 
 def read_raw(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(raw patients, raw exams) of a lake with their declared schemas."""
     zones = zone_paths(lake_dir)
     return (read_zone(spark, zones["raw_patients"], schemas.RAW_PATIENTS),
             read_zone(spark, zones["raw_exams"], schemas.RAW_EXAMS))

@@ -29,10 +29,12 @@ def join_right(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching patient and exam pairs; exam values win collisions."""
     return _patients_with_exams(spark, folder, "inner")
 
 
 def join_outer(spark: SparkSession, folder: str) -> DataFrame:
+    """Matching pairs plus unmatched patients and exams; exam values win collisions."""
     return _patients_with_exams(spark, folder, "outer")
 
 

@@ -42,6 +42,7 @@ def member_name_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each admitted archive's checks and the first reason it is refused."""
     a = assess_archives(read_table(spark, folder, "deliveries"), LAKE_ROOT)
     return a.where("admitted").select("path", "readable", "has_patients", "has_exams", "has_entity",
                                       "complete", "reason")
@@ -72,18 +73,21 @@ def _well_formed(spark, folder, obj):
 
 
 def parse_patient_lines(spark: SparkSession, folder: str, load_date=LOAD_DATE) -> DataFrame:
+    """Well-formed patient lines of loose files bound into raw patient rows."""
     bound = L.bind_patients(_well_formed(spark, folder, "pacientes")).withColumn("data_carga", F.lit(load_date))
     return bound.select("path", "line_no", "id_paciente", "ic_sexo", "aa_nascimento", "cd_pais", "cd_uf",
                         "cd_municipio", "cd_cepreduzido", "data_carga", "id_entidade", "delivery")
 
 
 def parse_exam_lines(spark: SparkSession, folder: str, load_date=LOAD_DATE) -> DataFrame:
+    """Well-formed exam lines of loose files bound into raw exam rows with a collection date."""
     bound = L.bind_exams(_well_formed(spark, folder, "exames")).withColumn("data_carga", F.lit(load_date))
     return bound.select("path", "line_no", "id_paciente", "dt_coleta", "de_origem", "de_exame", "de_analito",
                         "de_resultado", "cd_unidade", "de_valor_referencia", "data_carga", "id_entidade", "delivery")
 
 
 def parse_collection_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection date text of each exam line, its date and whether it is valid."""
     exam_lines = _loose_data_lines(spark, folder).where(F.col("object") == "exames")
     return L.collection_dates(exam_lines).select("path", "line_no", "dt_text", "dt_coleta", "valid")
 
@@ -149,6 +153,7 @@ FROM c GROUP BY path, b, id_entidade, delivery, object"""
 
 
 def reconcile_landing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing objects against their notifications: unannounced objects, orphan events, size mismatches."""
     return notifications.reconcile_landing_events(
         read_table(spark, folder, "deliveries").select("path", "length"), read_table(spark, folder, "arrivals"),
         LAKE_ROOT)
@@ -166,6 +171,7 @@ FROM o FULL JOIN e ON o.rel_name = e.rel_name
 
 
 def notification_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of object creation: events, objects, repeats and the longest notification delay."""
     return notifications.notification_latency(read_table(spark, folder, "arrivals"))
 
 

@@ -10,5 +10,6 @@ from lablake.sources.tables import read_table
 
 
 def link_patient_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of accepted patients linked by shared demographics, across providers."""
     shared_root(spark)
     return linkage.link_patients(curation.hot_patients(read_table(spark, folder, "raw_patients")))

@@ -20,6 +20,7 @@ def _hot(spark, folder):
 
 
 def quality_report_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw and accepted row counts of patients and exams per provider and delivery number."""
     p, e = _raw(spark, folder)
     return reports.quality_report_by_delivery(curation.curate_patients(p), curation.curate_exams(e))
 
@@ -40,6 +41,7 @@ FROM (
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per provider, source table and reason."""
     p, e = _raw(spark, folder)
     return reports.reject_reason_counts(curation.curate_patients(p), curation.curate_exams(e))
 
@@ -54,6 +56,7 @@ GROUP BY 1, 2, 3
 
 
 def exams_per_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted exams per provider and patient."""
     return reports.exams_per_patient(*_hot(spark, folder))
 
 
@@ -69,6 +72,7 @@ GROUP BY 1, 2
 
 
 def positivity_by_state_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly PCR positivity per state over the service pairs."""
     return reports.positivity_by_state_week(*_hot(spark, folder))
 
 
@@ -87,6 +91,7 @@ FROM t WHERE pos IS NOT NULL GROUP BY 1, 2
 
 
 def duplicate_exam_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw exam records sent more than once, with copies and deliveries."""
     return reports.duplicate_exam_rows(read_table(spark, folder, "raw_exams"))
 
 
@@ -98,6 +103,7 @@ FROM raw_exams GROUP BY ALL HAVING count(*) >= 2
 
 
 def late_exam_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late and future-dated accepted exams per delivery."""
     return reports.late_exam_arrivals(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -111,6 +117,7 @@ FROM hot_exams WHERE dt_coleta IS NOT NULL GROUP BY 1, 2
 
 
 def load_lag_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of collection-to-load lags per provider."""
     return reports.load_lag_by_provider(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -126,6 +133,7 @@ FROM l GROUP BY 1
 
 
 def patient_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients whose raw records disagree, with the changed attributes."""
     return reports.patient_attribute_conflicts(read_table(spark, folder, "raw_patients"))
 
 
@@ -147,6 +155,7 @@ HAVING count(DISTINCT (ic_sexo, aa_nascimento, cd_pais, cd_uf, cd_municipio, cd_
 
 
 def orphan_exams(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted exams without an accepted patient, per provider."""
     return reports.orphan_exams(*_hot(spark, folder))
 
 
@@ -159,6 +168,7 @@ GROUP BY 1
 
 
 def patients_without_exams(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted patients without any accepted exam."""
     return reports.patients_without_exams(*_hot(spark, folder))
 
 
@@ -171,6 +181,7 @@ GROUP BY 1, 2
 
 
 def latest_patient_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Current record of each patient from its most recent delivery."""
     return reports.latest_patient_snapshot(read_table(spark, folder, "raw_patients"))
 
 
@@ -189,6 +200,7 @@ FROM (
 
 
 def analyte_numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric result profile per exam, analyte and unit."""
     return reports.analyte_numeric_profile(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -202,6 +214,7 @@ FROM (SELECT *, {NUMERIC_VALUE_SQL} AS v FROM hot_exams) GROUP BY 1, 2, 3
 
 
 def out_of_range_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric results checked against simple reference ranges."""
     return reports.out_of_range_results(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -223,6 +236,7 @@ FROM d GROUP BY 1, 2, 3
 
 
 def daily_exam_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted exams and distinct patients per provider and collection day."""
     return reports.daily_exam_volume(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -232,6 +246,7 @@ SELECT id_entidade, dt_coleta, count(*)::BIGINT, count(DISTINCT id_paciente)::BI
 
 
 def latest_result_per_analyte(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's latest accepted result per exam and analyte."""
     return reports.latest_result_per_analyte(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 
@@ -250,6 +265,7 @@ FROM (
 
 
 def age_profile_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct accepted patients per state, sex and age band."""
     return reports.age_profile_by_state(curation.hot_patients(read_table(spark, folder, "raw_patients")), AS_OF_YEAR)
 
 
@@ -266,6 +282,7 @@ SELECT cd_uf, ic_sexo, age_band, count(DISTINCT (id_entidade, id_paciente))::BIG
 
 
 def pcr_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes of positive PCR results per patient."""
     return reports.pcr_episodes(curation.hot_exams(read_table(spark, folder, "raw_exams")))
 
 

@@ -16,6 +16,7 @@ def norm(col: str) -> str:
 
 
 def present(col: str) -> str:
+    """SQL for 'not NULL and not empty'."""
     return f"coalesce({col} <> '', false)"
 
 
@@ -62,11 +63,13 @@ CURATED_CTE = "WITH " + CURATED_PATIENTS_CTE.strip() + ",\n" + CURATED_EXAMS_CTE
 
 
 def age_sql(col: str, as_of_year: int) -> str:
+    """SQL for the derived age of a birth-year text column."""
     return (f"coalesce(CASE WHEN regexp_full_match({col}, '[0-9]+') "
             f"THEN CAST({as_of_year} - TRY_CAST({col} AS INTEGER) AS VARCHAR) END, {col})")
 
 
 def service_cte(as_of_year: int) -> str:
+    """SQL WITH clause ending in the `service` rows for a given as-of year."""
     return CURATED_CTE + f""",
 service AS (
   SELECT CASE WHEN p.cd_uf IS NOT DISTINCT FROM 'SP' THEN 'sp' ELSE 'other' END AS output,

@@ -64,5 +64,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing directory."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -38,4 +38,5 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a JSON-lines export back with a schema."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

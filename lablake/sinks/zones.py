@@ -45,6 +45,7 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Append rows to a table."""
     df.write.mode("append").parquet(path)
 
 

@@ -33,6 +33,7 @@ LINE_SCHEMA = "path string, member string, role string, line_no bigint, line bin
 
 
 def member_role(base_name: str) -> str | None:
+    """dictionary, patients or exams by marker in the base name (first match), else None."""
     for role, marker in ROLE_MARKERS:
         if marker in base_name:
             return role
