@@ -51,7 +51,7 @@ def keyed_merge(
     left_name: str = "left",
     right_name: str = "right",
     salt_side: str = "right",
-    min_share: float = 0.001,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Merge `left` and `right` on positional key lists given per side name.
 

@@ -44,8 +44,17 @@ def key_condition(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
     return cond
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
-               max_buckets: int = 256) -> DataFrame | None:
+def default_min_share(spark) -> float:
+    """min(0.001, 1 / spark.sql.shuffle.partitions): one key may fill about one shuffle partition."""
+    try:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        partitions = 200
+    return min(0.001, 1.0 / max(1, partitions))
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float | None = None,
+               max_buckets: int | None = None) -> DataFrame | None:
     """Keys holding at least `min_share` of df's rows, with a salt bucket count each.
 
     Aggregates the key columns once (partial aggregation map-side) and keeps
@@ -53,11 +62,17 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.001,
     them.  When no key reaches the share, returns None: no task can then
     receive more than `min_share` of the rows through one key, and a plain
     join is safe.  Otherwise the heavy keys, at most 1/min_share of them, are
-    collected and returned as a small local table.  buckets = ceil(rows / (min_share * total)),
-    capped at max_buckets.  Which keys are salted never changes a join's
-    result, only its balance.
+    collected and returned as a small local table.
+    buckets = ceil(rows / (min_share * total)), capped at max_buckets
+    (default 1/min_share), so each bucket holds about min_share of the rows.
+    min_share defaults to default_min_share.  Which keys are salted never
+    changes a join's result, only its balance.
     """
     spark = df.sparkSession
+    if min_share is None:
+        min_share = default_min_share(spark)
+    if max_buckets is None:
+        max_buckets = int(math.ceil(1.0 / min_share))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_ROWS)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = counts.agg(F.sum(_ROWS).alias("total"), F.max(_ROWS).alias("top")).first()
@@ -116,7 +131,7 @@ def salted_pairs(big: DataFrame, small: DataFrame, big_keys: Sequence[str], smal
 
 
 def skew_safe_inner_join(big: DataFrame, small: DataFrame, keys: Sequence[str],
-                         min_share: float = 0.001, max_buckets: int = 256) -> DataFrame:
+                         min_share: float | None = None, max_buckets: int | None = None) -> DataFrame:
     """Inner equi-join on same-named `keys`, salting the heavy keys of `big`.
 
     Output: the key columns once, then big's other columns, then small's.
