@@ -44,11 +44,6 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append rows to a table."""
-    df.write.mode("append").parquet(path)
-
-
 def write_split(df: DataFrame, targets: dict[str, tuple]) -> None:
     """Write several filtered subsets of one frame, computing it once.
 

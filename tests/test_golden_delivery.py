@@ -31,10 +31,19 @@ def test_golden_counts_and_service_rows(spark, tmp_path):
     reasons = Counter((r.delivery, r.reason) for r in quarantine.collect())
     assert reasons == Counter({("Pacientes_1", "short"): 1, ("Exames_1", "bad_date"): 1, ("Exames_1", "short"): 1})
 
-    curated_p = spark.read.parquet(zones["curated_patients"])
-    curated_e = spark.read.parquet(zones["curated_exams"])
-    assert curated_p.where("accepted").count() == 6 and curated_p.where("not accepted").count() == 4
-    assert curated_e.where("accepted").count() == 7 and curated_e.where("not accepted").count() == 5
+    from lablake import schemas
+    from lablake.plans import curate as C
+    from lablake.sinks.zones import read_delivery
+    curated_p = C.read_curated(spark, zones["curated_patients"], "patients")
+    curated_e = C.read_curated(spark, zones["curated_exams"], "exams")
+    assert C.hot_view(curated_p).count() == 6 and C.rejected_view(curated_p).count() == 4
+    assert C.hot_view(curated_e).count() == 7 and C.rejected_view(curated_e).count() == 5
+    assert sorted(r.de_analito for r in C.literal_rejected_view(curated_e).collect()) == ["a08", "a09", "a10"]
+    reasons = {r.de_analito: list(r.reject_reasons) for r in C.rejected_view(curated_e).collect()}
+    assert reasons == {"a08": ["de_origem"], "a09": ["de_exame"], "a10": ["id_paciente"], "a11": ["de_resultado"],
+                       "a12": ["de_origem", "de_resultado"]}
+    one = read_delivery(spark, zones["raw_exams"], schemas.RAW_EXAMS, "LABA", "Exames_1")
+    assert one.count() == 12 and read_delivery(spark, zones["raw_exams"], schemas.RAW_EXAMS, "LABA", "X").count() == 0
 
     rows = Counter(
         (r.output, r.id_paciente, r.cd_uf, r.cd_municipio, r.vl_idade, r.dt_coleta, r.de_analito, r.de_resultado)
