@@ -24,7 +24,8 @@ from lablake.functions import delivery_number
 from lablake.operators import lines as L
 from lablake.plans.params import LAKE_ROOT, LOAD_DATE
 from lablake.sinks.zones import read_zone, write_partitioned
-from lablake.sources.archives import expand_chosen_lines
+from lablake.functions import is_admitted, relative_name
+from lablake.sources.archives import archive_records, expand_chosen_lines, lines_of, summaries_of
 from lablake.sources.landing import assess_archives
 from lablake.sources.loose import with_member_fields
 from lablake.sources.tables import read_table
@@ -51,7 +52,8 @@ def zone_paths(lake_dir: str) -> dict[str, str]:
     }
 
 
-def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame | None = None) -> DataFrame:
+def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame | None = None,
+                   inspected: DataFrame | None = None) -> DataFrame:
     """Status of each landing object: not_admitted, refused, superseded or ingested.
 
     Among complete archives with the same provider and delivery number the
@@ -62,7 +64,8 @@ def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame |
     row per archive; incomplete archives form windows of their own.
     """
     cols = ["path", "modification_time", "id_entidade", "delivery_patients", "delivery_exams"]
-    cand = assess_archives(landing, lake_root).select(*cols, "admitted", "complete", F.lit(False).alias("prior"))
+    cand = assess_archives(landing, lake_root, inspected).select(
+        *cols, "admitted", "complete", F.lit(False).alias("prior"))
     if prior_ledger is not None:
         cand = cand.unionByName(prior_ledger.where(F.col("status") == "ingested").select(
             *cols, F.lit(True).alias("admitted"), F.lit(True).alias("complete"), F.lit(True).alias("prior")))
@@ -81,11 +84,21 @@ def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame |
     return ranked.where(~F.col("prior") | (F.col("status") == "superseded"))
 
 
-def classified_archive_lines(landing: DataFrame, status: DataFrame, lake_root: str) -> DataFrame:
-    """Data lines of the chosen members of loadable archives, decoded and classified."""
-    from lablake.functions import is_admitted, relative_name
-    admitted = landing.where(is_admitted(relative_name("path", lake_root)))
-    lines = expand_chosen_lines(admitted).where(F.col("line_no") > 0)
+def admitted_only(landing: DataFrame, lake_root: str) -> DataFrame:
+    """Landing objects admitted by name: a filter on the path, so refused names are never read."""
+    return landing.where(is_admitted(relative_name("path", lake_root)))
+
+
+def classified_archive_lines(landing: DataFrame, status: DataFrame, lake_root: str,
+                             lines: DataFrame | None = None) -> DataFrame:
+    """Data lines of the chosen members of loadable archives, decoded and classified.
+
+    `lines` (path, member, role, line_no, line) may be given when the
+    admitted archives were already expanded.
+    """
+    if lines is None:
+        lines = expand_chosen_lines(admitted_only(landing, lake_root))
+    lines = lines.where(F.col("line_no") > 0)
     loadable = status.where(F.col("status").isin("ingested", "superseded")).select(
         "path", "status", "id_entidade", "delivery_patients", "delivery_exams")
     joined = lines.join(loadable, "path")
@@ -139,9 +152,11 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     prior = None
     if path_exists(spark, zones["ledger"]):
         prior = read_ledger(spark, lake_dir).join(landing.select("path"), "path", "left_anti")
-    status = archive_status(landing, lake_root, prior).persist(StorageLevel.MEMORY_AND_DISK)
+    # One read of the admitted archives' bytes feeds both the status and the lines.
+    records = archive_records(admitted_only(landing, lake_root)).persist(StorageLevel.MEMORY_AND_DISK)
+    status = archive_status(landing, lake_root, prior, summaries_of(records)).persist(StorageLevel.MEMORY_AND_DISK)
     new_status = status.where(~F.col("prior"))
-    classified = classified_archive_lines(landing, new_status, lake_root).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified_archive_lines(landing, new_status, lake_root, lines_of(records))
     try:
         ingested = classified.where(F.col("status") == "ingested")
         patients, exams = raw_rows(ingested, load_date)
@@ -171,8 +186,8 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
             ledger = ledger.withColumn("batch", F.lit(f"e{epoch:012d}")).withColumn("epoch", F.lit(epoch).cast("long"))
         write_partitioned(ledger, zones["ledger"], partition_cols=("batch",))
     finally:
-        classified.unpersist()
         status.unpersist()
+        records.unpersist()
     return read_ledger(spark, lake_dir)
 
 

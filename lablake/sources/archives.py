@@ -28,8 +28,6 @@ DATA_ROLES = ("patients", "exams")
 LINES_PER_BATCH = 8192
 
 MEMBER_STRUCT = "struct<member:string,member_index:int,base_name:string,role:string,chosen:boolean>"
-INSPECT_SCHEMA = f"path string, readable boolean, members array<{MEMBER_STRUCT}>"
-LINE_SCHEMA = "path string, member string, role string, line_no bigint, line binary"
 
 
 def member_role(base_name: str) -> str | None:
@@ -65,26 +63,99 @@ def list_members(data: bytes | None) -> list[tuple[str, int, str, str | None, bo
     return [tuple(r) for r in rows]
 
 
-def _inspect_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_MEMBER_ARROW = pa.struct([("member", pa.string()), ("member_index", pa.int32()), ("base_name", pa.string()),
+                           ("role", pa.string()), ("chosen", pa.bool_())])
+
+# One schema for both kinds of record: an `archive` record per object
+# (readable and its members) and a `line` record per line of a chosen member.
+RECORD_SCHEMA = (f"kind string, path string, readable boolean, members array<{MEMBER_STRUCT}>, "
+                 "member string, role string, line_no bigint, line binary")
+_RECORD_ARROW = pa.schema([
+    ("kind", pa.string()), ("path", pa.string()), ("readable", pa.bool_()), ("members", pa.list_(_MEMBER_ARROW)),
+    ("member", pa.string()), ("role", pa.string()), ("line_no", pa.int64()), ("line", pa.binary()),
+])
+
+
+class _RecordBuffer:
+    """Column buffers flushed as bounded Arrow batches."""
+
+    def __init__(self):
+        self.cols = {f.name: [] for f in _RECORD_ARROW}
+
+    def add(self, kind, path, readable=None, members=None, member=None, role=None, line_no=None, line=None):
+        for name, value in (("kind", kind), ("path", path), ("readable", readable), ("members", members),
+                            ("member", member), ("role", role), ("line_no", line_no), ("line", line)):
+            self.cols[name].append(value)
+
+    def __len__(self):
+        return len(self.cols["kind"])
+
+    def flush(self) -> pa.RecordBatch:
+        out = pa.RecordBatch.from_pydict(self.cols, schema=_RECORD_ARROW)
+        for v in self.cols.values():
+            v.clear()
+        return out
+
+
+def _records(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:
+    buf = _RecordBuffer()
     for batch in batches:
         paths = batch.column("path")
         contents = batch.column("content")
-        out_path, out_readable, out_members = [], [], []
         for i in range(batch.num_rows):
-            members = list_members(contents[i].as_py())
-            out_path.append(paths[i].as_py())
-            out_readable.append(members is not None)
-            out_members.append([
+            path = paths[i].as_py()
+            data = contents[i].as_py()
+            members = list_members(data)
+            buf.add("archive", path, readable=members is not None, members=[
                 {"member": m, "member_index": idx, "base_name": b, "role": r, "chosen": c}
-                for m, idx, b, r, c in (members or [])
-            ])
-        yield pa.RecordBatch.from_pydict({"path": out_path, "readable": out_readable, "members": out_members},
-                                         schema=_INSPECT_ARROW)
+                for m, idx, b, r, c in (members or [])])
+            if with_lines and members:
+                with zipfile.ZipFile(io.BytesIO(data)) as z:
+                    for name, _, _, role, chosen in members:
+                        if not chosen:
+                            continue
+                        with z.open(name) as fh:
+                            for n, line in enumerate(split_lines(fh)):
+                                buf.add("line", path, member=name, role=role, line_no=n, line=line)
+                                if len(buf) >= LINES_PER_BATCH:
+                                    yield buf.flush()
+            del data
+            if len(buf) >= LINES_PER_BATCH:
+                yield buf.flush()
+    if len(buf):
+        yield buf.flush()
+
+
+def _archive_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _records(batches, with_lines=True)
+
+
+def _archive_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _records(batches, with_lines=False)
+
+
+def archive_records(landing: DataFrame) -> DataFrame:
+    """One pass over archive bytes: an `archive` record per object and a `line` record per chosen-member line.
+
+    line_no is 0-based within the member (the header is line 0); line bytes
+    are kept undecoded so invalid UTF-8 survives.
+    """
+    return landing.select("path", "content").mapInArrow(_archive_records, RECORD_SCHEMA)
+
+
+def summaries_of(records: DataFrame) -> DataFrame:
+    """(path, readable, members) from archive records."""
+    return records.where(F.col("kind") == "archive").select("path", "readable", "members")
+
+
+def lines_of(records: DataFrame) -> DataFrame:
+    """(path, member, role, line_no, line) from archive records."""
+    return records.where(F.col("kind") == "line").select("path", "member", "role", "line_no", "line")
 
 
 def inspect_archives(landing: DataFrame) -> DataFrame:
-    """One row per landing object: readable, and its members with role and choice."""
-    return landing.select("path", "content").mapInArrow(_inspect_batches, INSPECT_SCHEMA)
+    """One row per landing object: readable, and its members with role and choice (no lines read)."""
+    return summaries_of(landing.select("path", "content").mapInArrow(_archive_summaries, RECORD_SCHEMA))
 
 
 def manifest(landing: DataFrame) -> DataFrame:
@@ -103,56 +174,6 @@ def split_lines(stream) -> Iterator[bytes]:
         yield raw
 
 
-def _expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cols = {"path": [], "member": [], "role": [], "line_no": [], "line": []}
-
-    def flush():
-        out = pa.RecordBatch.from_pydict(cols, schema=_LINE_ARROW)
-        for v in cols.values():
-            v.clear()
-        return out
-
-    for batch in batches:
-        paths = batch.column("path")
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            data = contents[i].as_py()
-            members = list_members(data)
-            if not members:
-                continue
-            path = paths[i].as_py()
-            with zipfile.ZipFile(io.BytesIO(data)) as z:
-                for name, _, _, role, chosen in members:
-                    if not chosen:
-                        continue
-                    with z.open(name) as fh:
-                        for n, line in enumerate(split_lines(fh)):
-                            cols["path"].append(path)
-                            cols["member"].append(name)
-                            cols["role"].append(role)
-                            cols["line_no"].append(n)
-                            cols["line"].append(line)
-                            if len(cols["line"]) >= LINES_PER_BATCH:
-                                yield flush()
-            del data
-    if cols["line"]:
-        yield flush()
-
-
-_INSPECT_ARROW = pa.schema([
-    ("path", pa.string()), ("readable", pa.bool_()),
-    ("members", pa.list_(pa.struct([("member", pa.string()), ("member_index", pa.int32()),
-                                    ("base_name", pa.string()), ("role", pa.string()), ("chosen", pa.bool_())]))),
-])
-
-_LINE_ARROW = pa.schema([("path", pa.string()), ("member", pa.string()), ("role", pa.string()),
-                         ("line_no", pa.int64()), ("line", pa.binary())])
-
-
 def expand_chosen_lines(landing: DataFrame) -> DataFrame:
-    """Numbered byte lines of the chosen patients and exams members of each archive.
-
-    line_no is 0-based within the member (the header is line 0); bytes are
-    kept undecoded so invalid UTF-8 survives.
-    """
-    return landing.select("path", "content").mapInArrow(_expand_batches, LINE_SCHEMA)
+    """Numbered byte lines of the chosen patients and exams members of each archive."""
+    return lines_of(archive_records(landing))
