@@ -126,15 +126,15 @@ def quarantine_rows(classified: DataFrame) -> DataFrame:
         "path", "member", "line_no", F.col("line_bytes").alias("line"), "reason", "id_entidade", "delivery")
 
 
-def _batch_key(df: DataFrame, *cols: str) -> DataFrame:
-    """Add `batch`: an order-independent hash of the batch's input identity.
+def _batch_key(identity: DataFrame, *cols: str) -> F.Column:
+    """An order-independent hash of a batch's input identity, as a scalar subquery column.
 
     The same input gives the same key, so rewriting the ledger partition of a
     replay leaves the ledger unchanged.
     """
     h = F.xxhash64(*[F.col(c) for c in cols])
-    key = df.agg(F.concat(F.lit("b"), F.hex(F.xxhash64(F.bit_xor(h), F.count(F.lit(1))))).alias("batch"))
-    return df.withColumn("batch", key.scalar())
+    key = identity.agg(F.concat(F.lit("b"), F.hex(F.xxhash64(F.bit_xor(h), F.count(F.lit(1))))).alias("batch"))
+    return key.scalar()
 
 
 def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE,
@@ -181,7 +181,8 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
                              "modification_time"), "path")
             ledger = ledger.unionByName(demoted)
         if epoch is None:
-            ledger = _batch_key(ledger, "path", "modification_time").withColumn("epoch", F.lit(-1).cast("long"))
+            key = _batch_key(new_status, "path", "modification_time")
+            ledger = ledger.withColumn("batch", key).withColumn("epoch", F.lit(-1).cast("long"))
         else:
             ledger = ledger.withColumn("batch", F.lit(f"e{epoch:012d}")).withColumn("epoch", F.lit(epoch).cast("long"))
         write_partitioned(ledger, zones["ledger"], partition_cols=("batch",))
@@ -239,7 +240,7 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
             F.when(ingested, F.col("data_lines") - F.coalesce("bad", F.lit(0))).cast("long").alias("data_rows"),
             F.when(ingested, F.coalesce("bad", F.lit(0))).cast("long").alias("malformed_rows"),
         )
-        ledger = _batch_key(ledger, "path", "data_rows")
+        ledger = ledger.withColumn("batch", _batch_key(files, "path", "data_lines"))
         write_partitioned(ledger, zones["loose_ledger"], partition_cols=("batch",))
     finally:
         classified.unpersist()
