@@ -33,6 +33,8 @@ from lablake.session import path_exists, work_dir
 
 LEDGER_COLUMNS = ["path", "status", "id_entidade", "delivery_patients", "delivery_exams",
                   "patient_rows", "exam_rows", "malformed_rows"]
+LEDGER_SCHEMA = ("path string, status string, id_entidade string, delivery_patients string, delivery_exams string, "
+                 "patient_rows bigint, exam_rows bigint, malformed_rows bigint, modification_time timestamp")
 QUARANTINE_COLUMNS = ["path", "member", "line_no", "line", "reason", "id_entidade", "delivery"]
 RAW_PATIENT_COLUMNS = schemas.RAW_PATIENTS.fieldNames() + ["path", "line_no"]
 RAW_EXAM_COLUMNS = schemas.RAW_EXAMS.fieldNames() + ["path", "line_no"]
@@ -199,8 +201,11 @@ def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
     archive of the same delivery arrived), so superseded rows rank first,
     then the latest micro-batch, then the batch key.
     """
-    led = spark.read.parquet(zone_paths(lake_dir)["ledger"])
+    path = zone_paths(lake_dir)["ledger"]
     fields = [*LEDGER_COLUMNS[1:], "modification_time"]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    led = spark.read.parquet(path)
     rank = F.when(F.col("status") == "superseded", 2).when(F.col("status") == "ingested", 1).otherwise(0)
     best = led.groupBy("path").agg(F.max(F.struct(rank.alias("rank"), "epoch", "batch", *fields)).alias("b"))
     return best.select("path", *[F.col(f"b.{c}").alias(c) for c in fields])
@@ -216,6 +221,8 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 LOOSE_LEDGER_COLUMNS = ["path", "member", "status", "id_entidade", "delivery", "object", "data_rows",
                         "malformed_rows"]
+LOOSE_LEDGER_SCHEMA = ("path string, member string, status string, id_entidade string, delivery string, "
+                       "object string, data_rows bigint, malformed_rows bigint")
 
 
 def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE) -> DataFrame:
@@ -244,8 +251,10 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
         write_partitioned(ledger, zones["loose_ledger"], partition_cols=("batch",))
     finally:
         classified.unpersist()
-    written = member_lines.sparkSession.read.parquet(zones["loose_ledger"])
-    return written.select(*LOOSE_LEDGER_COLUMNS)
+    spark = member_lines.sparkSession
+    if not path_exists(spark, zones["loose_ledger"]):
+        return spark.createDataFrame([], LOOSE_LEDGER_SCHEMA)
+    return spark.read.parquet(zones["loose_ledger"]).select(*LOOSE_LEDGER_COLUMNS)
 
 
 def ingest_loose_members(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lablake.session import path_exists
+
 ZONE_PARTITIONS = ("id_entidade", "delivery")
 
 
@@ -35,7 +37,12 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str] =
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned zone table with its declared schema (partition values stay text)."""
+    """Read a partitioned zone table with its declared schema (partition values stay text).
+
+    A zone nothing was written to yet reads as an empty table.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

@@ -169,3 +169,14 @@ def test_later_batch_with_older_resend_does_not_replace_newer(spark, tmp_path):
     # A replay of the older batch changes nothing.
     again = I.ingest_archives(read_landing(spark, older_dir), lake, LOAD_DATE, "file:" + older_dir)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, ledger.collect()))
+
+
+def test_run_with_nothing_loadable(spark, tmp_path):
+    # Only refused and unadmitted objects: every table reads back empty, nothing fails.
+    landing_dir = str(tmp_path / "lake")
+    write_object(landing_dir, "input/broken_maio.zip", b"not a zip")
+    write_object(landing_dir, "input/readme.txt", b"made-up note")
+    service = refresh_lake(spark, read_landing(spark, landing_dir), str(tmp_path / "out"), LOAD_DATE, AS_OF_YEAR,
+                           lake_root="file:" + landing_dir)
+    assert service.count() == 0
+    assert sorted(r.status for r in I.read_ledger(spark, str(tmp_path / "out")).collect()) == ["not_admitted", "refused"]
