@@ -100,10 +100,14 @@ EXAM_COPY_KEY = ["id_entidade", "id_paciente", "dt_coleta", "de_origem", "de_exa
 
 
 def duplicate_exam_rows(raw_exams: DataFrame) -> DataFrame:
-    """Groups of raw exam rows equal in provider and all exam values (NULL equal to NULL)."""
-    per_delivery = raw_exams.groupBy(*EXAM_COPY_KEY, "delivery").agg(F.count(F.lit(1)).alias("n"))
-    return (per_delivery.groupBy(*EXAM_COPY_KEY)
-            .agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("deliveries"))
+    """Groups of raw exam rows equal in provider and all exam values (NULL equal to NULL).
+
+    One shuffle: the row count and the set of deliveries are both combined
+    map-side; a group's delivery set is bounded by its provider's number of
+    deliveries, whatever the number of copies.
+    """
+    return (raw_exams.groupBy(*EXAM_COPY_KEY)
+            .agg(F.count(F.lit(1)).alias("copies"), F.size(F.collect_set("delivery")).cast("long").alias("deliveries"))
             .where(F.col("copies") >= 2))
 
 
