@@ -27,13 +27,16 @@ def linkable(c_sex, c_year, c_city, c_post) -> F.Column:
     return c_sex.isin("F", "M") & year_ok & _usable(c_city) & _usable(c_post)
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest node label) per node.
 
-    edges: (node, sig); nodes: (node).  Labels are strings compared by code point.
+    edges: (node, sig); nodes: (node).  Labels are strings compared by code
+    point.  Rounds repeat until no label changes; labels only decrease, so
+    this ends after at most the longest shortest path between two records.
     """
+    edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_sig = edges.join(labels, "node").groupBy("sig").agg(F.min("label").alias("sig_label"))
         by_node = edges.join(by_sig, "sig").groupBy("node").agg(F.min("sig_label").alias("best"))
         updated = (labels.join(by_node, "node", "left")
