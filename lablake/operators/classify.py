@@ -3,8 +3,9 @@
 Featurisation is part of the saved pipeline (a SQL stage), so a reloaded
 model labels new text exactly as it was trained.  Features come from the
 normalised result only, so case and white-space runs never change a label:
-word tokens, word bigrams, the first word, a digit/letter shape ('<9,9',
-'9.9,9', 'a a') and a length bucket.  A multinomial naive Bayes model learns
+word tokens, word bigrams, the first word, the shape of the whole text
+(digit runs as 9, words as a, runs of words as a+: '<9,9', '9.9,9', 'a+ (a)')
+and a length bucket.  A multinomial naive Bayes model learns
 the labels in one aggregation pass over the labelled rows, so training cost
 grows linearly with them; noisy labels are outvoted by their clean
 neighbours.
@@ -34,7 +35,8 @@ def token_sql(text_col: str = "de_resultado") -> str:
     non_word = _sql_literal(r"[^\p{L}\p{N}]+")
     return f"""
 SELECT *, concat(
-  array(concat('shape:', substr(regexp_replace(regexp_replace(__norm, '[0-9]+', '9'), '{letters}', 'a'), 1, 24))),
+  array(concat('shape:', regexp_replace(regexp_replace(regexp_replace(__norm, '[0-9]+', '9'), '{letters}', 'a'),
+                                        '(?:a )+a', 'a+'))),
   array(concat('first:', coalesce(get(__words, 0), ''))),
   transform(__words, w -> concat('w:', w)),
   CASE WHEN size(__words) >= 2
