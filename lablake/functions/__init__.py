@@ -20,6 +20,7 @@ from lablake.functions.names import (
     member_delivery,
     member_entity,
     member_object,
+    object_name_fields,
     relative_name,
     run_token,
 )
@@ -28,6 +29,6 @@ __all__ = [
     "WHITESPACE_CLASS", "is_plain_number", "normalize_text", "numeric_value", "present",
     "reference_range", "days_between", "parse_dmy_date", "utc_day", "week_start",
     "age_band", "derive_age", "MONTHS_PT", "archive_stem", "archived_path", "base_name",
-    "delivery_number", "is_admitted", "member_delivery", "member_entity", "member_object",
+    "delivery_number", "is_admitted", "member_delivery", "member_entity", "member_object", "object_name_fields",
     "relative_name", "run_token",
 ]

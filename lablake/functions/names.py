@@ -95,3 +95,16 @@ def archived_path(path, token, processed_dir: str) -> Column:
         F.concat(F.regexp_extract(b, pattern, 1), F.lit("_"), as_col(token), F.regexp_extract(b, pattern, 2)),
     ).otherwise(F.concat(b, F.lit("_"), as_col(token)))
     return F.concat(F.lit(processed_dir.rstrip("/") + "/"), renamed)
+
+
+def object_name_fields(path, lake_root: str) -> Column:
+    """struct(bucket, name, file_name, stem) of a landing object path.
+
+    bucket is the last segment of the lake root, name the path below the
+    root (with its leading '/'), file_name the name without its first
+    character and stem the name without /input/ and .zip.
+    """
+    name = relative_name(path, lake_root)
+    bucket = lake_root.rstrip("/").rsplit("/", 1)[-1]
+    return F.struct(F.lit(bucket).alias("bucket"), name.alias("name"), F.substring(name, 2, 1 << 30).alias("file_name"),
+                    archive_stem(name).alias("stem"))

@@ -90,3 +90,10 @@ def test_archived_path(spark):
     df = spark.createDataFrame([("file:/lake/input/A_Maio.ZIP.bak",), ("file:/lake/input/B.zip",)], "p string")
     got = [r[0] for r in df.select(LF.archived_path("p", F.lit("T"), "file:/lake/processed")).collect()]
     assert got == ["file:/lake/processed/A_Maio_T.ZIP.bak", "file:/lake/processed/B_T.zip"]
+
+
+def test_object_name_fields(spark):
+    df = spark.createDataFrame([("file:/lake/input/LABAAgosto.zip",), ("file:/lake/processed/x.zip.bak",)], "p string")
+    got = [tuple(r[0]) for r in df.select(LF.object_name_fields("p", "file:/lake")).collect()]
+    assert got == [("lake", "/input/LABAAgosto.zip", "input/LABAAgosto.zip", "LABAAgosto"),
+                   ("lake", "/processed/x.zip.bak", "processed/x.zip.bak", "/processed/x.bak")]
