@@ -67,3 +67,9 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path is an existing directory."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as Spark's file sources report it (scheme included, e.g. file:/data/lake)."""
+    fs, p = _fs_path(spark, path)
+    return str(fs.makeQualified(p)).rstrip("/")

@@ -180,3 +180,14 @@ def test_run_with_nothing_loadable(spark, tmp_path):
                            lake_root="file:" + landing_dir)
     assert service.count() == 0
     assert sorted(r.status for r in I.read_ledger(spark, str(tmp_path / "out")).collect()) == ["not_admitted", "refused"]
+
+
+def test_command_line_refresh_and_query(spark, tmp_path, sf0001):
+    from lablake.__main__ import main
+    landing_dir = str(tmp_path / "lake")
+    write_object(landing_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    out = str(tmp_path / "out")
+    main(["refresh", "--landing", landing_dir, "--lake", out, "--load-date", "2021-06-12"])
+    assert spark.read.parquet(f"{out}/service/exames_por_paciente_sp").count() == 4
+    main(["query", "reports:daily_exam_volume", "--folder", sf0001, "--out", str(tmp_path / "q")])
+    assert spark.read.parquet(str(tmp_path / "q")).count() > 0
