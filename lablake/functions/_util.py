@@ -1,3 +1,5 @@
+"""Small helpers shared by the column functions."""
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Shared fixtures: one local Spark session and the sample-table folders."""
+
 import os
 
 import pytest

@@ -1,3 +1,5 @@
+"""Column functions: normalisation, dates, ages, numbers, admission and names."""
+
 import datetime as dt
 
 import pytest

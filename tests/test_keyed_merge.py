@@ -1,3 +1,5 @@
+"""Keyed merge: join types, collision winners, NULL keys, salting, argument checks."""
+
 from collections import Counter
 
 import pytest
