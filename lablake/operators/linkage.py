@@ -5,8 +5,10 @@ bipartite (record -- signature), so a signature shared by many records adds
 one edge per record instead of all pairs.  Clusters are its connected
 components, found by iterative min-label propagation: each round every
 signature takes the smallest label of its records and every record the
-smallest label of its signatures.  Each round is two partial aggregations;
-lineage is cut with a reliable checkpoint every round.
+smallest label of its signatures, then the label of its label (pointer
+jumping), so long chains settle in about log(length) rounds.  Each round is
+two partial aggregations and two joins; lineage is cut with a reliable
+checkpoint every round.
 """
 
 from __future__ import annotations
@@ -31,17 +33,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Component label (smallest node label) per node.
 
     edges: (node, sig); nodes: (node).  Labels are strings compared by code
-    point.  Rounds repeat until no label changes; labels only decrease, so
-    this ends after at most the longest shortest path between two records.
+    point.  Rounds repeat until no label changes; labels only decrease and
+    stay labels of the same component, so this ends with each component's
+    smallest label.
     """
     edges = edges.checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     while True:
         by_sig = edges.join(labels, "node").groupBy("sig").agg(F.min("label").alias("sig_label"))
         by_node = edges.join(by_sig, "sig").groupBy("node").agg(F.min("sig_label").alias("best"))
-        updated = (labels.join(by_node, "node", "left")
+        stepped = (labels.join(by_node, "node", "left")
                    .select("node", F.least("label", F.coalesce("best", "label")).alias("label"),
-                           (F.coalesce(F.col("best") < F.col("label"), F.lit(False))).alias("changed"))
+                           F.coalesce(F.col("best") < F.col("label"), F.lit(False)).alias("changed")))
+        # Pointer jumping: a node also takes the label of its label (a node of
+        # the same component), so long chains settle in about log(length) rounds.
+        hop = stepped.select(F.col("node").alias("hop_node"), F.col("label").alias("hop_label"))
+        updated = (stepped.join(hop, stepped["label"] == hop["hop_node"], "left")
+                   .select("node", F.least("label", F.coalesce("hop_label", "label")).alias("label"),
+                           (F.col("changed") | F.coalesce(F.col("hop_label") < F.col("label"), F.lit(False)))
+                           .alias("changed"))
                    .checkpoint())
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:

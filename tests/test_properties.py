@@ -156,3 +156,17 @@ def test_classifier_labels_every_distinct_result(spark, sf001):
     raw = read_table(spark, sf001, "raw_exams").select("de_exame", "de_analito", "de_resultado").distinct()
     assert out.count() == raw.count()
     assert {r.label for r in out.select("label").distinct().collect()} <= set(classify.LABELS)
+
+
+def test_linkage_long_chain(spark):
+    # A made-up chain of 40 records, each sharing a city with the next.
+    rows = []
+    for i in range(40):
+        name = f"n{i:02d}"
+        rows.append(("E", name, "F", "1980", f"C{i}", "01000", "BR", "SP", None, None))
+        rows.append(("E", name, "F", "1980", f"C{i + 1}", "01000", "BR", "SP", None, None))
+    df = spark.createDataFrame(rows, "id_entidade string, id_paciente string, ic_sexo string, aa_nascimento string, "
+                                     "cd_municipio string, cd_cepreduzido string, cd_pais string, cd_uf string, "
+                                     "data_carga date, delivery string")
+    got = {(r.cluster_id, r.cluster_size) for r in linkage.link_patients(df).collect()}
+    assert got == {("E|n00", 40)}
