@@ -32,6 +32,8 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--load-date", type=_date, default=dt.date.today(), help="load date stamped on rows")
         if name == "refresh":
             p.add_argument("--as-of-year", type=int, default=AS_OF_YEAR)
+            p.add_argument("--curate-scope", choices=("all", "ingested"), default="all",
+                           help="re-curate the whole raw zone or only the deliveries loaded now")
     q = sub.add_parser("query")
     q.add_argument("target", help="e.g. reports:pcr_episodes or streaming.jobs:stream_quality_monitor")
     q.add_argument("--folder", required=True, help="folder holding <table>.parquet files")
@@ -49,7 +51,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         from lablake.plans.lake import refresh_lake
         from lablake.sources.landing import read_landing
-        refresh_lake(spark, read_landing(spark, root), args.lake, args.load_date, args.as_of_year, root)
+        refresh_lake(spark, read_landing(spark, root), args.lake, args.load_date, args.as_of_year, root,
+                     args.curate_scope)
     elif args.command == "ingest":
         from lablake.plans.ingest import ingest_archives
         from lablake.sources.landing import read_landing

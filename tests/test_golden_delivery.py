@@ -191,3 +191,20 @@ def test_command_line_refresh_and_query(spark, tmp_path, sf0001):
     assert spark.read.parquet(f"{out}/service/exames_por_paciente_sp").count() == 4
     main(["query", "reports:daily_exam_volume", "--folder", sf0001, "--out", str(tmp_path / "q")])
     assert spark.read.parquet(str(tmp_path / "q")).count() > 0
+
+
+def test_incremental_curation_touches_only_new_deliveries(spark, tmp_path):
+    first_dir, second_dir = str(tmp_path / "a"), str(tmp_path / "b")
+    write_object(first_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    write_object(second_dir, "input/LABBAgosto.zip", golden_archive("LABB", 1))
+    lake = str(tmp_path / "lake")
+    refresh_lake(spark, read_landing(spark, first_dir), lake, LOAD_DATE, AS_OF_YEAR, "file:" + first_dir,
+                 curate_scope="ingested")
+    zones = I.zone_paths(lake)
+    import os
+    before = sorted(os.listdir(os.path.join(zones["curated_exams"], "id_entidade=LABA", "delivery=Exames_1")))
+    service = refresh_lake(spark, read_landing(spark, second_dir), lake, LOAD_DATE, AS_OF_YEAR,
+                           "file:" + second_dir, curate_scope="ingested")
+    after = sorted(os.listdir(os.path.join(zones["curated_exams"], "id_entidade=LABA", "delivery=Exames_1")))
+    assert before == after  # LABA's curated files were not rewritten
+    assert service.count() == 16
