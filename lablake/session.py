@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # No web UI server unless asked for.
+    "spark.ui.enabled": "false",
 }
 
 
@@ -32,14 +34,17 @@ def build_session(master: str | None = None, app_name: str = "lablake", conf: di
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none (a local run), a fresh private folder is made
-    and registered so that checkpoint() works.
+    When the session names none, a local-mode run gets a fresh private
+    folder, registered so that checkpoint() works; on a cluster that is an
+    error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
             root = tempfile.mkdtemp(prefix="lablake-checkpoint-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
