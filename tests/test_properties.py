@@ -170,3 +170,26 @@ def test_linkage_long_chain(spark):
                                      "data_carga date, delivery string")
     got = {(r.cluster_id, r.cluster_size) for r in linkage.link_patients(df).collect()}
     assert got == {("E|n00", 40)}
+
+
+def test_csv_header_in_every_file(spark, tmp_path):
+    df = spark.range(40).selectExpr("CAST(id AS STRING) AS a", "'x' AS b").repartition(4)
+    exports.write_csv(df, str(tmp_path / "csv"))
+    parts = list((tmp_path / "csv").glob("part-*"))
+    assert len(parts) >= 2
+    assert all(p.read_text("utf-8").splitlines()[0] == "a,b" for p in parts)
+
+
+def test_upsert_replaces_whole_deliveries_only(spark, sf001):
+    from lablake.plans import ingest
+    from lablake.session import work_dir
+    lake = work_dir(spark, "upsert-check")
+    ingest.ingest_archives(read_table(spark, sf001, "deliveries"), lake)
+    new = ingest.read_raw(spark, lake)[1]
+    existing = read_table(spark, sf001, "raw_exams")
+    new_keys = new.select("id_entidade", "delivery").distinct()
+    kept = existing.join(new_keys, ["id_entidade", "delivery"], "left_anti")
+    want = rows_of(kept.unionByName(new).select(*schemas.RAW_EXAMS.fieldNames()))
+    assert rows_of(ingest.upsert_raw_exams(spark, sf001)) == want
+    # Merging the same batch again gives the same rows.
+    assert rows_of(ingest.upsert_raw_exams(spark, sf001)) == want
