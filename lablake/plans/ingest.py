@@ -36,6 +36,8 @@ LEDGER_COLUMNS = ["path", "status", "id_entidade", "delivery_patients", "deliver
 LEDGER_SCHEMA = ("path string, status string, id_entidade string, delivery_patients string, delivery_exams string, "
                  "patient_rows bigint, exam_rows bigint, malformed_rows bigint, modification_time timestamp")
 QUARANTINE_COLUMNS = ["path", "member", "line_no", "line", "reason", "id_entidade", "delivery"]
+QUARANTINE_SCHEMA = ("path string, member string, line_no bigint, line binary, reason string, id_entidade string, "
+                     "delivery string")
 RAW_PATIENT_COLUMNS = schemas.RAW_PATIENTS.fieldNames() + ["path", "line_no"]
 RAW_EXAM_COLUMNS = schemas.RAW_EXAMS.fieldNames() + ["path", "line_no"]
 
@@ -308,3 +310,22 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
         "id_entidade", "delivery", F.lit("loose").alias("source"), "reason")
     bad = archive.unionByName(loose).where(F.col("reason").isNotNull())
     return bad.groupBy("id_entidade", "delivery", "source", "reason").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Quarantined lines of the archives and loose files that are current in the ledgers.
+
+    A resent delivery replaces its quarantine partition only when it has
+    malformed lines itself; lines left from a superseded archive stay on
+    disk but are not current, so this view leaves them out.
+    """
+    zones = zone_paths(lake_dir)
+    if not path_exists(spark, zones["quarantine"]):
+        return spark.createDataFrame([], QUARANTINE_SCHEMA)
+    lines = spark.read.parquet(zones["quarantine"]).select(*QUARANTINE_COLUMNS)
+    current = read_ledger(spark, lake_dir).where(F.col("status") == "ingested").select("path")
+    if path_exists(spark, zones["loose_ledger"]):
+        loose = (spark.read.parquet(zones["loose_ledger"]).where(F.col("status") == "ingested")
+                 .select("path").distinct())
+        current = current.unionByName(loose)
+    return lines.join(current, "path", "left_semi")

@@ -208,3 +208,22 @@ def test_incremental_curation_touches_only_new_deliveries(spark, tmp_path):
     after = sorted(os.listdir(os.path.join(zones["curated_exams"], "id_entidade=LABA", "delivery=Exames_1")))
     assert before == after  # LABA's curated files were not rewritten
     assert service.count() == 16
+
+
+def test_quarantine_view_drops_lines_of_superseded_archives(spark, tmp_path):
+    from tests.golden import EXAMS, PATIENTS, zip_bytes
+    landing_dir = str(tmp_path / "lake")
+    write_object(landing_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1), mtime=1_600_000_000)
+    lake = str(tmp_path / "out")
+    root = "file:" + landing_dir
+    I.ingest_archives(read_landing(spark, landing_dir), lake, LOAD_DATE, root)
+    assert I.read_quarantine(spark, lake).count() == 3
+    # The resend has no malformed lines at all.
+    clean_p = "\n".join(PATIENTS.splitlines()[:11]) + "\n"
+    clean_e = "\n".join(EXAMS.splitlines()[:13]) + "\n"
+    write_object(landing_dir, "input/LABAAgosto_reenvio.zip",
+                 zip_bytes({"LABA_Pacientes_1.csv": clean_p.encode(), "LABA_Exames_1.csv": clean_e.encode()}),
+                 mtime=1_600_100_000)
+    I.ingest_archives(read_landing(spark, landing_dir), lake, LOAD_DATE, root)
+    assert spark.read.parquet(I.zone_paths(lake)["quarantine"]).count() == 3  # still on disk
+    assert I.read_quarantine(spark, lake).count() == 0
