@@ -193,3 +193,21 @@ def test_upsert_replaces_whole_deliveries_only(spark, sf001):
     assert rows_of(ingest.upsert_raw_exams(spark, sf001)) == want
     # Merging the same batch again gives the same rows.
     assert rows_of(ingest.upsert_raw_exams(spark, sf001)) == want
+
+
+def test_lake_end_to_end_equals_merged_raw_served(spark, sf001):
+    from lablake.operators.service import service_rows
+    from lablake.plans import ingest, lake
+    from lablake.session import work_dir
+    fresh = work_dir(spark, "e2e-check")
+    ingest.ingest_archives(read_table(spark, sf001, "deliveries"), fresh)
+    new_p, new_e = ingest.read_raw(spark, fresh)
+
+    def merged(existing, new, schema):
+        keys = new.select("id_entidade", "delivery").distinct()
+        kept = existing.join(keys, ["id_entidade", "delivery"], "left_anti").select(*schema.fieldNames())
+        return kept.unionByName(new.select(*schema.fieldNames()))
+    p = merged(read_table(spark, sf001, "raw_patients"), new_p, schemas.RAW_PATIENTS)
+    e = merged(read_table(spark, sf001, "raw_exams"), new_e, schemas.RAW_EXAMS)
+    want = rows_of(service_rows(curation.hot_patients(p), curation.hot_exams(e), 2021))
+    assert rows_of(lake.run_lake_end_to_end(spark, sf001)) == want
