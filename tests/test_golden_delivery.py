@@ -227,3 +227,14 @@ def test_quarantine_view_drops_lines_of_superseded_archives(spark, tmp_path):
     I.ingest_archives(read_landing(spark, landing_dir), lake, LOAD_DATE, root)
     assert spark.read.parquet(I.zone_paths(lake)["quarantine"]).count() == 3  # still on disk
     assert I.read_quarantine(spark, lake).count() == 0
+
+
+def test_command_line_ingest_and_stream_ingest(spark, tmp_path):
+    from lablake.__main__ import main
+    landing_dir = str(tmp_path / "lake")
+    write_object(landing_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    main(["ingest", "--landing", landing_dir, "--lake", str(tmp_path / "batch"), "--load-date", "2021-06-12"])
+    main(["stream-ingest", "--landing", landing_dir, "--lake", str(tmp_path / "stream"), "--load-date", "2021-06-12"])
+    for name in ("batch", "stream"):
+        ledger = I.read_ledger(spark, str(tmp_path / name)).collect()
+        assert [(r.status, r.patient_rows, r.exam_rows) for r in ledger] == [("ingested", 10, 12)]
