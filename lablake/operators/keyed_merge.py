@@ -60,6 +60,8 @@ def keyed_merge(
     side whose hot keys are spread over several tasks ('left' or 'right').
     """
     validate_merge_args((left_name, right_name), join_type, join_keys)
+    if salt_side not in ("left", "right"):
+        raise ValueError(f"salt_side must be 'left' or 'right', got {salt_side!r}")
     lkeys = list(join_keys[left_name])
     rkeys = list(join_keys[right_name])
     for k in lkeys:

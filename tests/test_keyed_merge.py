@@ -87,3 +87,9 @@ def test_argument_errors(sides, keys, join_type, error):
     left, right = sides
     with pytest.raises(error):
         keyed_merge(left, right, join_type, keys)
+
+
+def test_salt_side_is_checked(sides):
+    left, right = sides
+    with pytest.raises(ValueError):
+        keyed_merge(left, right, "inner", {"left": ["k"], "right": ["k"]}, salt_side="both")
