@@ -302,9 +302,12 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     what could not be parsed, next to what was parsed and rejected.
     """
     landing = read_table(spark, folder, "deliveries")
-    status = archive_status(landing, LAKE_ROOT).where(~F.col("prior"))
-    archive = classified_archive_lines(landing, status, LAKE_ROOT).where(F.col("status") == "ingested").select(
-        "id_entidade", "delivery", F.lit("archive").alias("source"), "reason")
+    # One pass over the admitted archives' bytes gives both their status and their lines.
+    records = archive_records(admitted_only(landing, LAKE_ROOT)).persist(StorageLevel.MEMORY_AND_DISK)
+    status = archive_status(landing, LAKE_ROOT, None, summaries_of(records)).where(~F.col("prior"))
+    archive = (classified_archive_lines(landing, status, LAKE_ROOT, lines_of(records))
+               .where(F.col("status") == "ingested")
+               .select("id_entidade", "delivery", F.lit("archive").alias("source"), "reason"))
     loose = L.classify(with_member_fields(read_table(spark, folder, "member_lines"))
                        .where((F.col("line_no") > 0) & F.col("id_entidade").isNotNull())).select(
         "id_entidade", "delivery", F.lit("loose").alias("source"), "reason")
