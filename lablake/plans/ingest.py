@@ -302,7 +302,8 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     what could not be parsed, next to what was parsed and rejected.
     """
     landing = read_table(spark, folder, "deliveries")
-    # One pass over the admitted archives' bytes gives both their status and their lines.
+    # One pass over the admitted archives' bytes gives both their status and their lines; the
+    # records stay cached for as long as the returned frame is used.
     records = archive_records(admitted_only(landing, LAKE_ROOT)).persist(StorageLevel.MEMORY_AND_DISK)
     status = archive_status(landing, LAKE_ROOT, None, summaries_of(records)).where(~F.col("prior"))
     archive = (classified_archive_lines(landing, status, LAKE_ROOT, lines_of(records))
