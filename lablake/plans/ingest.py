@@ -207,7 +207,7 @@ def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
     fields = [*LEDGER_COLUMNS[1:], "modification_time"]
     if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    led = spark.read.parquet(path)
+    led = spark.read.schema(LEDGER_SCHEMA + ", epoch bigint, batch string").parquet(path)
     rank = F.when(F.col("status") == "superseded", 2).when(F.col("status") == "ingested", 1).otherwise(0)
     best = led.groupBy("path").agg(F.max(F.struct(rank.alias("rank"), "epoch", "batch", *fields)).alias("b"))
     return best.select("path", *[F.col(f"b.{c}").alias(c) for c in fields])
