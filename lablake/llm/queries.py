@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lablake.llm import byte_bpe, chat_format, packing, token_counts, token_files
+from lablake.llm import byte_bpe, chat_format, exact_topk, packing, token_counts, token_files, vector_search, vectors
 from lablake.llm.tokenizer_files import tokenizer_file
 from lablake.session import shared_root, work_dir
 from lablake.sources.tables import read_table
@@ -56,3 +56,17 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     return byte_bpe.round_trip_digests(byte_bpe.encode_documents(read_table(spark, folder, "documents"), ranks), ranks)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 20th embedding, about the 20 others with the largest inner product."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_search.nearest(rows, rows.where(F.col("id") % 20 == 0), k=20)
+
+
+def largest_integer_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding, the 5 others with the largest product of components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    rows = read_table(spark, folder, "embeddings").where(vectors.finite(F.col("embedding"))) \
+        .select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return exact_topk.largest_products(rows, rows.where(F.col("id") % 50 == 0), k=5)
