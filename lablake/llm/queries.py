@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lablake.llm import byte_bpe, chat_format, exact_topk, packing, token_counts, token_files, vector_search, vectors
+from lablake.llm import (
+    byte_bpe,
+    chat_format,
+    exact_topk,
+    near_copies,
+    packing,
+    token_counts,
+    token_files,
+    vector_search,
+    vectors,
+)
 from lablake.llm.tokenizer_files import tokenizer_file
 from lablake.session import shared_root, work_dir
 from lablake.sources.tables import read_table
@@ -70,3 +80,8 @@ def largest_integer_products(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_table(spark, folder, "embeddings").where(vectors.finite(F.col("embedding"))) \
         .select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return exact_topk.largest_products(rows, rows.where(F.col("id") % 50 == 0), k=5)
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among its exact and near copies."""
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts held at once while encoding; memory per task stays a small multiple of it.
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 
 _SPACE = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # A space between white space and white space, or at the end after white space.
@@ -27,8 +27,8 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.LargeStringArray:
     return pc.fill_null(batch.column(name).cast(pa.large_string()), "")
 
 
-def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in slices of about BLOCK_BYTES of text (one row at least)."""
+def blocks(batches: Iterator[pa.RecordBatch], text: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in slices of at most about `most` bytes of text (one row at least)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -36,7 +36,7 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(size, before + BLOCK_BYTES, side="right")))
+            end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
 
