@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from lablake.session import shared_root
 
-# A key is joined by broadcast if it holds more than this share of the rows;
-# there are fewer than 1 / share of them, however large the tables.
+# A key whose rows are more than this share of all is spread over several
+# tasks; there are fewer than 1 / share of them, however large the tables.
 HOT_SHARE = 0.001
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, n: str) -> DataFrame:
-    """rows joined with `table`, whose keys are unique and whose column `n` counts their rows.
+    """`rows`, which should be distinct, joined with `table`, whose keys are unique and whose `n` counts their rows.
 
-    Hot keys never meet in one task.  `table` is read several times, so pass a stored one.
+    Rows of a hot key are dealt by hash to copies of its table row, so they
+    never meet in one task.  `table` is read several times: pass a stored one.
     """
-    total = table.agg(F.sum(n)).first()[0] or 0
-    hot = F.col(n) > max(1000, total * HOT_SHARE)
-    few, many = F.broadcast(table.where(hot)), table.where(~hot)
-    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(many, key))
+    most = max(1000, (table.agg(F.sum(n)).first()[0] or 0) * HOT_SHARE)
+    copies = F.ceil(F.col(n) / most).cast("int")
+    hot = table.where(F.col(n) > most).select(key, copies.alias("_copies"))
+    salted = rows.join(F.broadcast(hot), key, "left") \
+        .withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_copies")), F.lit(0)).cast("int")).drop("_copies")
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
 
 
 def components(links: DataFrame) -> DataFrame:

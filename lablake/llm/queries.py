@@ -11,6 +11,7 @@ from lablake.llm import (
     exact_topk,
     near_copies,
     packing,
+    repeated_passages,
     token_counts,
     token_files,
     vector_search,
@@ -85,3 +86,8 @@ def largest_integer_products(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among its exact and near copies."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that a document with a smaller id has too."""
+    return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")
