@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lablake.llm import (
@@ -11,6 +11,7 @@ from lablake.llm import (
     exact_topk,
     near_copies,
     packing,
+    quality,
     repeated_passages,
     token_counts,
     token_files,
@@ -22,6 +23,8 @@ from lablake.session import shared_root, work_dir
 from lablake.sources.tables import read_table
 
 CONTEXT_TOKENS = 4096
+# Documents with a lower score are rejected.
+LEAST_QUALITY = 0.3
 
 
 def token_dataset(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,14 +58,19 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
         F.char_length("text").cast("long").alias("formatted_chars"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into sequences; where each piece lies, and a checksum of its ids."""
-    shared_root(spark)
-    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1,
+def packed(documents: DataFrame) -> DataFrame:
+    """Pack documents into sequences; where each piece lies, and a checksum of its ids."""
+    shared_root(documents.sparkSession)
+    pieces = packing.token_pieces(documents, tokenizer_file("word_bpe_49k.json"), end_id=1,
                                   capacity=CONTEXT_TOKENS, with_ids=False).checkpoint()
     return packing.pack(pieces, CONTEXT_TOKENS)
 
 
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into as few sequences as possible."""
+    return packed(read_table(spark, folder, "documents"))
+
+
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded bytes."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
@@ -91,3 +99,16 @@ def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that a document with a smaller id has too."""
     return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")
+
+
+def _held_out() -> Column:
+    """A fixed fifth of the documents, whose labels are only for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document; labels of held-out documents are never learnt from."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    voters = quality.learn(documents, read_table(spark, folder, "labels").where(~_held_out()))
+    return quality.scored(documents, voters).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
