@@ -147,8 +147,8 @@ def _classes(documents: DataFrame) -> DataFrame:
     nodes = _sketched(documents)
     roots = components(_links(documents, nodes))
     texts = nodes.join(roots, "node", "left").select("digest", "first", "copies", F.coalesce("root", "node").alias("root"))
-    kept = texts.groupBy("root").agg(F.min(F.struct("first", "digest")).alias("kept"))
-    return texts.join(kept, "root").select("digest", "first", "copies", F.col("kept.first").alias("class_id"),
+    kept = texts.groupBy("root").agg(F.min(F.struct("first", "digest")).alias("kept"), F.count("*").alias("texts")).checkpoint()
+    return join_counted(texts, kept, "root", "texts").select("digest", "first", "copies", F.col("kept.first").alias("class_id"),
                                            (F.col("kept.digest") == F.col("digest")).alias("kept")).checkpoint()
 
 
