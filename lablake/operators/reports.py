@@ -158,13 +158,14 @@ def patient_attribute_conflicts(raw_patients: DataFrame) -> DataFrame:
     versions = raw_patients.groupBy(*PATIENT_KEY, *ATTRIBUTES).agg(F.count(F.lit(1)).alias("n"))
     aggs = [F.count(F.lit(1)).alias("versions")]
     for a in ATTRIBUTES:
-        aggs.append((F.countDistinct(a) + F.max(F.col(a).isNull().cast("int"))).alias(f"__n_{a}"))
+        some_null = F.count(a) < F.count(F.lit(1))
+        aggs.append(F.coalesce((F.min(a) != F.max(a)) | some_null & F.min(a).isNotNull(), F.lit(False)).alias(f"__n_{a}"))
     per = versions.groupBy(*PATIENT_KEY).agg(*aggs).where(F.col("versions") >= 2)
     deliveries = raw_patients.groupBy(*[F.col(k).alias(f"__d_{k}") for k in PATIENT_KEY]).agg(
         F.countDistinct("delivery").alias("deliveries"))
     cond = F.col("id_entidade").eqNullSafe(F.col("__d_id_entidade")) & F.col("id_paciente").eqNullSafe(
         F.col("__d_id_paciente"))
-    changed = F.array_compact(F.array(*[F.when(F.col(f"__n_{a}") > 1, F.lit(a)) for a in ATTRIBUTES]))
+    changed = F.array_compact(F.array(*[F.when(F.col(f"__n_{a}"), F.lit(a)) for a in ATTRIBUTES]))
     return per.join(deliveries, cond).select(*PATIENT_KEY, "versions", "deliveries", changed.alias("changed"))
 
 

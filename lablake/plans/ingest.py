@@ -18,12 +18,13 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lablake import schemas
 from lablake.functions import delivery_number
 from lablake.operators import lines as L
 from lablake.plans.params import LAKE_ROOT, LOAD_DATE
-from lablake.sinks.zones import read_zone, write_partitioned
+from lablake.sinks.zones import ZONE_PARTITIONS, read_zone, write_partitioned
 from lablake.functions import is_admitted, relative_name
 from lablake.sources.archives import archive_records, expand_chosen_lines, lines_of, summaries_of
 from lablake.sources.landing import assess_archives
@@ -141,13 +142,21 @@ def _batch_key(identity: DataFrame, *cols: str) -> F.Column:
     return key.scalar()
 
 
+def _write_loads(rows: DataFrame, path: str) -> None:
+    """Write rows below their provider, delivery and source; other sources' rows stay as they are."""
+    load = F.coalesce(F.hex(F.xxhash64("path")), F.lit("seed"))
+    write_partitioned(rows.withColumn("load", load), path, (*ZONE_PARTITIONS, "load"))
+
+
 def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE,
                     lake_root: str = LAKE_ROOT, epoch: int | None = None) -> DataFrame:
     """Ingest landing objects into lake_dir; returns the lake's ledger (latest row per object).
 
-    The archives compete with those already ingested in the lake (other than
-    the paths given now), so an older resend never replaces a newer delivery
-    loaded earlier.  With `epoch` (a micro-batch id) the ledger rows go to
+    Archives that the ledger has with the same modification time are skipped,
+    so a replay changes nothing, whatever its load date.  The rest compete with
+    those ingested earlier, so an older resend never replaces a newer delivery.
+    Each archive's rows lie in partitions of their own, and the ledger, written
+    last, decides which of them read_raw returns.  With `epoch` (a micro-batch id) the ledger rows go to
     partition e<epoch>; otherwise the batch is keyed by a hash of its input,
     so a replay rewrites the same partition with the same rows.
     """
@@ -155,7 +164,9 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     zones = zone_paths(lake_dir)
     prior = None
     if path_exists(spark, zones["ledger"]):
-        prior = read_ledger(spark, lake_dir).join(landing.select("path"), "path", "left_anti")
+        known = read_ledger(spark, lake_dir)
+        landing = landing.join(known.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
+        prior = known.join(landing.select("path"), "path", "left_anti")
     # One read of the admitted archives' bytes feeds both the status and the lines.
     records = archive_records(admitted_only(landing, lake_root)).persist(StorageLevel.MEMORY_AND_DISK)
     status = archive_status(landing, lake_root, prior, summaries_of(records)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,9 +175,9 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     try:
         ingested = classified.where(F.col("status") == "ingested")
         patients, exams = raw_rows(ingested, load_date)
-        write_partitioned(patients, zones["raw_patients"])
-        write_partitioned(exams, zones["raw_exams"])
-        write_partitioned(quarantine_rows(ingested), zones["quarantine"])
+        _write_loads(patients, zones["raw_patients"])
+        _write_loads(exams, zones["raw_exams"])
+        _write_loads(quarantine_rows(ingested), zones["quarantine"])
         counts = classified.groupBy("path").agg(
             F.count(F.when(F.col("reason").isNull() & (F.col("object") == "pacientes"), 1)).alias("patient_rows"),
             F.count(F.when(F.col("reason").isNull() & (F.col("object") == "exames"), 1)).alias("exam_rows"),
@@ -236,9 +247,9 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         patients, exams = raw_rows(classified, load_date)
-        write_partitioned(patients, zones["raw_patients"])
-        write_partitioned(exams, zones["raw_exams"])
-        write_partitioned(quarantine_rows(classified), zones["quarantine"])
+        _write_loads(patients, zones["raw_patients"])
+        _write_loads(exams, zones["raw_exams"])
+        _write_loads(quarantine_rows(classified), zones["quarantine"])
         files = lines.groupBy("path", "member", "id_entidade", "delivery", "object").agg(
             F.count(F.when(F.col("line_no") > 0, 1)).alias("data_lines"))
         counts = classified.groupBy("path").agg(F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad"))
@@ -269,19 +280,45 @@ def ingest_loose_members(spark: SparkSession, folder: str) -> DataFrame:
 def seed_raw_zone(raw_patients: DataFrame, raw_exams: DataFrame, lake_dir: str) -> None:
     """Store existing raw tables as the lake's raw zone."""
     zones = zone_paths(lake_dir)
-    write_partitioned(raw_patients.withColumn("path", F.lit(None).cast("string"))
-                      .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_PATIENT_COLUMNS),
-                      zones["raw_patients"])
-    write_partitioned(raw_exams.withColumn("path", F.lit(None).cast("string"))
-                      .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_EXAM_COLUMNS),
-                      zones["raw_exams"])
+    _write_loads(raw_patients.withColumn("path", F.lit(None).cast("string"))
+                 .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_PATIENT_COLUMNS),
+                 zones["raw_patients"])
+    _write_loads(raw_exams.withColumn("path", F.lit(None).cast("string"))
+                 .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_EXAM_COLUMNS),
+                 zones["raw_exams"])
+
+
+def _current_loads(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What the ledgers hold as current: source paths, and the deliveries with rows as (object, id_entidade, delivery)."""
+    ledger = read_ledger(spark, lake_dir).where(F.col("status") == "ingested")
+    parts = [ledger.where(F.col(rows) > 0).select(F.lit(name).alias("object"), "id_entidade", F.col(label).alias("delivery"))
+             for name, rows, label in (("pacientes", "patient_rows", "delivery_patients"),
+                                       ("exames", "exam_rows", "delivery_exams"))]
+    paths = ledger.select("path")
+    loose_dir = zone_paths(lake_dir)["loose_ledger"]
+    if path_exists(spark, loose_dir):
+        loose = spark.read.parquet(loose_dir).where(F.col("status") == "ingested")
+        paths = paths.union(loose.select("path")).distinct()
+        parts.append(loose.where(F.col("data_rows") > 0).select("object", "id_entidade", "delivery"))
+    return paths, parts[0].union(parts[1]).union(parts[2] if len(parts) > 2 else parts[0]).distinct()
 
 
 def read_raw(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(raw patients, raw exams) of a lake with their declared schemas."""
+    """(raw patients, raw exams) of a lake: the rows of current archives and loose files.
+
+    Rows that were seeded without a source stay until a current load has rows
+    of the same provider and delivery.
+    """
     zones = zone_paths(lake_dir)
-    return (read_zone(spark, zones["raw_patients"], schemas.RAW_PATIENTS),
-            read_zone(spark, zones["raw_exams"], schemas.RAW_EXAMS))
+    paths, loaded = _current_loads(spark, lake_dir)
+
+    def current(name: str, schema: T.StructType, kind: str) -> DataFrame:
+        rows = read_zone(spark, zones[name], T.StructType([*schema.fields, T.StructField("path", T.StringType())]))
+        replaced = loaded.where(F.col("object") == kind).drop("object")
+        seeded = rows.where(F.col("path").isNull()).join(replaced, ["id_entidade", "delivery"], "left_anti")
+        return rows.join(paths, "path", "left_semi").select(*schema.fieldNames()).unionByName(seeded.select(*schema.fieldNames()))
+
+    return current("raw_patients", schemas.RAW_PATIENTS, "pacientes"), current("raw_exams", schemas.RAW_EXAMS, "exames")
 
 
 def upsert_raw_exams(spark: SparkSession, folder: str) -> DataFrame:

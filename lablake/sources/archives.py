@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -97,6 +98,20 @@ class _RecordBuffer:
         return out
 
 
+def _chosen_readable(data: bytes, members: list[tuple]) -> bool:
+    """Whether the members to load decompress to the end and match their checksums."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(data)) as z:
+            for name, *_, chosen in members:
+                if chosen:
+                    with z.open(name) as fh:
+                        while fh.read(1 << 20):
+                            pass
+    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+        return False
+    return True
+
+
 def _records(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[pa.RecordBatch]:
     buf = _RecordBuffer()
     for batch in batches:
@@ -106,6 +121,8 @@ def _records(batches: Iterator[pa.RecordBatch], with_lines: bool) -> Iterator[pa
             path = paths[i].as_py()
             data = contents[i].as_py()
             members = list_members(data)
+            if with_lines and members and not _chosen_readable(data, members):
+                members = None
             buf.add("archive", path, readable=members is not None, members=[
                 {"member": m, "member_index": idx, "base_name": b, "role": r, "chosen": c}
                 for m, idx, b, r, c in (members or [])])

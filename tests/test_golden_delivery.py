@@ -1,7 +1,9 @@
 """End to end from real ZIP archives on disk to raw, curated and service tables."""
 
+import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lablake.plans import ingest as I
@@ -120,7 +122,6 @@ def test_superseded_and_refused_archives(spark, tmp_path):
 
 
 def test_retire_moves_only_loaded_archives(spark, tmp_path):
-    import datetime as dt
     import os
 
     from lablake.plans.lake import retire_archives
@@ -129,7 +130,12 @@ def test_retire_moves_only_loaded_archives(spark, tmp_path):
     write_object(landing_dir, "input/LABA_sem_mes.zip", golden_archive("LABA", 2))
     root = "file:" + landing_dir
     run = dt.datetime(2021, 6, 12, 1, 2, 3, 4)
-    rows = retire_archives(spark, read_landing(spark, landing_dir), str(tmp_path / "out"), run, root, move=True)
+    lake = str(tmp_path / "out")
+    # An archive that was never ingested stays.
+    assert retire_archives(spark, read_landing(spark, landing_dir), lake, run, root, move=True).count() == 0
+    assert len(os.listdir(os.path.join(landing_dir, "input"))) == 2
+    I.ingest_archives(read_landing(spark, landing_dir), lake, LOAD_DATE, root)
+    rows = retire_archives(spark, read_landing(spark, landing_dir), lake, run, root, move=True)
     got = [(r.run_token, r.archived_path.rsplit("/", 2)[-2:]) for r in rows.collect()]
     assert got == [("2021_06_12_01_02_03_000004", ["processed", "LABAAgosto_2021_06_12_01_02_03_000004.zip"])]
     assert sorted(os.listdir(os.path.join(landing_dir, "processed"))) == ["LABAAgosto_2021_06_12_01_02_03_000004.zip"]
@@ -238,3 +244,55 @@ def test_command_line_ingest_and_stream_ingest(spark, tmp_path):
     for name in ("batch", "stream"):
         ledger = I.read_ledger(spark, str(tmp_path / name)).collect()
         assert [(r.status, r.patient_rows, r.exam_rows) for r in ledger] == [("ingested", 10, 12)]
+
+
+def _ingest_one_by_one(spark, folder, objects, lake):
+    """Ingest each (name, content, mtime) in a batch of its own, as it lands."""
+    for n, (name, content, mtime) in enumerate(objects):
+        write_object(folder, f"input/{name}", content, mtime=mtime)
+        I.ingest_archives(read_landing(spark, folder), lake, LOAD_DATE + dt.timedelta(days=n), "file:" + folder)
+    return I.read_raw(spark, lake)
+
+
+def _keys(rows):
+    return sorted(map(tuple, rows.drop("data_carga").collect()), key=repr)
+
+
+@pytest.mark.parametrize("case", ["header-only resend", "shared exams label"])
+def test_batches_and_one_batch_give_the_same_raw_zone(spark, tmp_path, case):
+    from tests.golden import EXAMS, PATIENTS, zip_bytes
+    header = EXAMS.splitlines()[0].encode()
+    # Made-up archives: a resend without exams, or two deliveries with the same exams number.
+    members = ({"LABA_Pacientes_1.csv": PATIENTS.encode(), "LABA_Exames_1.csv": header} if case == "header-only resend"
+               else {"LABA_Pacientes_2.csv": PATIENTS.encode(), "LABA_Exames_1.csv": EXAMS.encode()})
+    objects = [("LABAAgosto.zip", golden_archive("LABA", 1), 1_600_000_000),
+               ("LABASetembro.zip", zip_bytes(members), 1_600_100_000)]
+    apart = _ingest_one_by_one(spark, str(tmp_path / "a"), objects, str(tmp_path / "lake_a"))
+    folder, lake = str(tmp_path / "b"), str(tmp_path / "lake_b")
+    for name, content, mtime in objects:
+        write_object(folder, f"input/{name}", content, mtime=mtime)
+    I.ingest_archives(read_landing(spark, folder), lake, LOAD_DATE, "file:" + folder)
+    together = I.read_raw(spark, lake)
+    assert [_keys(rows) for rows in apart] == [_keys(rows) for rows in together]
+    assert apart[1].count() == (0 if case == "header-only resend" else 24)
+
+
+def test_replay_on_another_day_keeps_load_dates(spark, tmp_path):
+    folder, lake = str(tmp_path / "in"), str(tmp_path / "lake")
+    write_object(folder, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    for day in (LOAD_DATE, LOAD_DATE + dt.timedelta(days=1)):
+        I.ingest_archives(read_landing(spark, folder), lake, day, "file:" + folder)
+    assert {r.data_carga for r in I.read_raw(spark, lake)[1].collect()} == {LOAD_DATE}
+
+
+def test_damaged_member_is_refused_and_the_rest_loads(spark, tmp_path):
+    folder, lake = str(tmp_path / "in"), str(tmp_path / "lake")
+    damaged = bytearray(golden_archive("LABB", 1))
+    # Deliberately corrupted: bytes of the first member's compressed data.
+    at = damaged.index(b"LABB") + 40
+    damaged[at:at + 20] = bytes(20)
+    write_object(folder, "input/LABBAgosto.zip", bytes(damaged))
+    write_object(folder, "input/LABAAgosto.zip", golden_archive("LABA", 1))
+    ledger = I.ingest_archives(read_landing(spark, folder), lake, LOAD_DATE, "file:" + folder)
+    assert {r.path.rsplit("/", 1)[-1]: r.status for r in ledger.collect()} == {
+        "LABBAgosto.zip": "refused", "LABAAgosto.zip": "ingested"}
