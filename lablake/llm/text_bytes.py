@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts held at once; each of their bytes takes some 50 more while it is hashed.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -39,6 +39,8 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str, most: int = BLOCK_BYTES
             end = max(start + 1, int(np.searchsorted(size, before + most, side="right")))
             yield batch.slice(start, end - start)
             start = end
+    # Workers are used again by other stages.
+    pa.default_memory_pool().release_unused()
 
 
 class Units:
