@@ -41,13 +41,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
                                      CONTEXT_TOKENS)
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Format all conversations, and one that quotes marks; digests of what is read back."""
-    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    # Made up: texts that look like another template's marks.
-    quoting = spark.createDataFrame([(-1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(("user", "assistant"))],
-                                    "conv_id long, turn long, role string, text string")
-    formatted = chat_format.format_conversations(turns.unionByName(quoting)).select(
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations as training text; digests of the turns and of the loss text that are read back."""
+    formatted = chat_format.format_conversations(turns).select(
         "conv_id", chat_format.training_text(F.col("segments")).alias("text"),
         chat_format.loss_text(F.col("segments")).alias("loss"))
     read = formatted.select("*", chat_format.read_turns(F.col("text")).alias("turns"))
