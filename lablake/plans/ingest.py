@@ -264,10 +264,19 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
         write_partitioned(ledger, zones["loose_ledger"], partition_cols=("batch",))
     finally:
         classified.unpersist()
-    spark = member_lines.sparkSession
-    if not path_exists(spark, zones["loose_ledger"]):
+    return read_loose_ledger(member_lines.sparkSession, lake_dir)
+
+
+def read_loose_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current ledger row per loose file: the one that was written last."""
+    path = zone_paths(lake_dir)["loose_ledger"]
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LOOSE_LEDGER_SCHEMA)
-    return spark.read.parquet(zones["loose_ledger"]).select(*LOOSE_LEDGER_COLUMNS)
+    rows = spark.read.schema(LOOSE_LEDGER_SCHEMA + ", batch string").parquet(path) \
+        .withColumn("written", F.col("_metadata.file_modification_time"))
+    fields = LOOSE_LEDGER_COLUMNS[1:]
+    last = rows.groupBy("path").agg(F.max(F.struct("written", "batch", *fields)).alias("last"))
+    return last.select("path", *[F.col(f"last.{c}").alias(c) for c in fields])
 
 
 def ingest_loose_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,12 +304,10 @@ def _current_loads(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataF
              for name, rows, label in (("pacientes", "patient_rows", "delivery_patients"),
                                        ("exames", "exam_rows", "delivery_exams"))]
     paths = ledger.select("path")
-    loose_dir = zone_paths(lake_dir)["loose_ledger"]
-    if path_exists(spark, loose_dir):
-        loose = spark.read.parquet(loose_dir).where(F.col("status") == "ingested")
-        paths = paths.union(loose.select("path")).distinct()
-        parts.append(loose.where(F.col("data_rows") > 0).select("object", "id_entidade", "delivery"))
-    return paths, parts[0].union(parts[1]).union(parts[2] if len(parts) > 2 else parts[0]).distinct()
+    loose = read_loose_ledger(spark, lake_dir).where(F.col("status") == "ingested")
+    paths = paths.union(loose.select("path")).distinct()
+    loose_parts = loose.where(F.col("data_rows") > 0).select("object", "id_entidade", "delivery")
+    return paths, parts[0].union(parts[1]).union(loose_parts).distinct()
 
 
 def read_raw(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -365,8 +372,6 @@ def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
     lines = spark.read.parquet(zones["quarantine"]).select(*QUARANTINE_COLUMNS)
     current = read_ledger(spark, lake_dir).where(F.col("status") == "ingested").select("path")
-    if path_exists(spark, zones["loose_ledger"]):
-        loose = (spark.read.parquet(zones["loose_ledger"]).where(F.col("status") == "ingested")
-                 .select("path").distinct())
-        current = current.unionByName(loose)
+    loose = read_loose_ledger(spark, lake_dir).where(F.col("status") == "ingested").select("path")
+    current = current.unionByName(loose)
     return lines.join(current, "path", "left_semi")

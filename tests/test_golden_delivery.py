@@ -159,6 +159,19 @@ def test_loose_files_keep_blank_lines_and_bad_bytes(spark, tmp_path):
     assert (row.status, row.data_rows, row.malformed_rows) == ("ingested", 1, 2)
 
 
+def test_loose_file_loaded_again_has_one_ledger_row(spark, tmp_path):
+    from lablake.plans.ingest import ingest_loose, read_raw
+    lake, schema = str(tmp_path / "lake"), "path string, line_no long, line string"
+    head = ("/x/LABA_Pacientes_3.csv", 0, "H")
+    first = [head, ("/x/LABA_Pacientes_3.csv", 1, "p01|F|1980|SP|X|01310|BR")]
+    more = [*first, ("/x/LABA_Pacientes_3.csv", 2, "p02|M|1981|SP|X|01310|BR"),
+            ("/x/LABB_Pacientes_3.csv", 0, "H"), ("/x/LABB_Pacientes_3.csv", 1, "p03|M|1982|SP|X|01310|BR")]
+    ingest_loose(spark.createDataFrame(first, schema), lake, LOAD_DATE)
+    ledger = ingest_loose(spark.createDataFrame(more, schema), lake, LOAD_DATE)
+    assert sorted((r.member, r.data_rows) for r in ledger.collect()) == [("LABA_Pacientes_3.csv", 2), ("LABB_Pacientes_3.csv", 1)]
+    assert sorted(r.id_paciente for r in read_raw(spark, lake)[0].collect()) == ["p01", "p02", "p03"]
+
+
 def test_later_batch_with_older_resend_does_not_replace_newer(spark, tmp_path):
     from tests.golden import EXAMS, PATIENTS, zip_bytes
     newer_dir, older_dir = str(tmp_path / "n"), str(tmp_path / "o")
