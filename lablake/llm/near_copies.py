@@ -4,9 +4,9 @@ Exact copies are gathered first.  Each distinct text is then sketched several
 times: under a random order of its five-word runs, told apart by occurrence,
 the two smallest are kept in the order in which the text has them.  Texts that
 share a sketch share content in the same order, as texts a few edits apart do.
-All texts of a sketch are compared with the first one only, so a sketch that
-many share costs no more than others: an alignment within a band decides
-whether their words are similar enough.  What is linked forms a class.
+All texts of a sketch are compared with its first and its last one only, so the
+work grows with the texts, not with their pairs: an alignment within a band
+decides whether their words are similar enough.  What is linked forms a class.
 """
 
 from __future__ import annotations
@@ -105,14 +105,15 @@ def digest_of(text):
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
-    """(a, b): each text beside the first text of each of its sketches, if their lengths allow enough similarity."""
+    """(a, b): each text beside the first and the last text of its sketches, if their lengths allow enough similarity."""
     members = nodes.select("node", "words", F.explode("sketches").alias("sketch"))
-    firsts = members.groupBy("sketch").agg(F.min(F.struct("node", "words")).alias("first"), F.count("*").alias("n")) \
+    text = F.struct("node", "words")
+    edges = members.groupBy("sketch").agg(F.array(F.min(text), F.max(text)).alias("edges"), F.count("*").alias("n")) \
         .where(F.col("n") > 1).checkpoint()
-    pairs = join_counted(members, firsts, "sketch", "n")
-    shorter, longer = F.least("words", "first.words"), F.greatest("words", "first.words")
-    return pairs.where((F.col("node") != F.col("first.node")) & (shorter >= longer * SIMILARITY)) \
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b")).distinct().checkpoint()
+    pairs = join_counted(members, edges, "sketch", "n").select("node", "words", F.explode("edges").alias("edge"))
+    shorter, longer = F.least("words", "edge.words"), F.greatest("words", "edge.words")
+    return pairs.where((F.col("node") != F.col("edge.node")) & (shorter >= longer * SIMILARITY)) \
+        .select(F.col("node").alias("a"), F.col("edge.node").alias("b")).distinct().checkpoint()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,12 +133,12 @@ def _links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     # Copies are dropped before the shuffle, and only candidates' texts go on.
     texts = documents.select(digest_of(F.col("text")).alias("digest"), "text").groupBy("digest").agg(F.first("text").alias("text"))
     texts = nodes.join(wanted, "node").select("digest", "node").join(texts, "digest").select("node", "text").checkpoint()
-    # The first text of many pairs is copied to as many tasks as they fill.
+    # A text of many pairs is copied to as many tasks as they fill.
     salts = max(1, math.ceil(pairs.count() / SALT_PAIRS))
     pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(salts)))
     text = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}"))
-    firsts = pairs.select("b", "salt").distinct().join(text("b"), "b")
-    return pairs.join(text("a"), "a").join(firsts, ["b", "salt"]).select("a", "b", "text_a", "text_b") \
+    others = pairs.select("b", "salt").distinct().join(text("b"), "b")
+    return pairs.join(text("a"), "a").join(others, ["b", "salt"]).select("a", "b", "text_a", "text_b") \
         .mapInArrow(_similar, "a long, b long")
 
 
