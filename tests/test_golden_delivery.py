@@ -221,14 +221,33 @@ def test_incremental_curation_touches_only_new_deliveries(spark, tmp_path):
                  curate_scope="ingested")
     zones = I.zone_paths(lake)
     import os
-    before = sorted(os.listdir(os.path.join(zones["curated_exams"], "id_entidade=LABA", "delivery=Exames_1")))
+    before = sorted(os.listdir(os.path.join(zones["curated_exams"], "accepted=true", "id_entidade=LABA", "delivery=Exames_1")))
     service = refresh_lake(spark, read_landing(spark, second_dir), lake, LOAD_DATE, AS_OF_YEAR,
                            "file:" + second_dir, curate_scope="ingested")
-    after = sorted(os.listdir(os.path.join(zones["curated_exams"], "id_entidade=LABA", "delivery=Exames_1")))
+    after = sorted(os.listdir(os.path.join(zones["curated_exams"], "accepted=true", "id_entidade=LABA", "delivery=Exames_1")))
     assert before == after  # LABA's curated files were not rewritten
     assert service.count() == 16
 
 
+@pytest.mark.parametrize("scope", ["all", "ingested"])
+def test_corrected_delivery_leaves_no_curated_rows_behind(spark, tmp_path, scope):
+    from lablake.plans import curate as C
+    from tests.golden import EXAMS, PATIENTS, zip_bytes
+    folder, lake = str(tmp_path / "lake"), str(tmp_path / "out")
+    zone = I.zone_paths(lake)["curated_exams"]
+    refresh = lambda: refresh_lake(spark, read_landing(spark, folder), lake, LOAD_DATE, AS_OF_YEAR, "file:" + folder, curate_scope=scope)
+    write_object(folder, "input/LABAAgosto.zip", golden_archive("LABA", 1), mtime=1_600_000_000)
+    refresh()
+    curated = C.read_curated(spark, zone, "exams")
+    assert C.hot_view(curated).count() > 0 and C.rejected_view(curated).count() > 0
+    # Made up: the resend has the same patients and no exams.
+    resend = {"LABA_Pacientes_1.csv": PATIENTS.encode(), "LABA_Exames_1.csv": EXAMS.splitlines()[0].encode()}
+    write_object(folder, "input/LABAAgosto_reenvio.zip", zip_bytes(resend), mtime=1_600_100_000)
+    # The six accepted patients stay, without exams.
+    assert [r.de_exame for r in refresh().collect()] == [None] * 6
+    assert C.read_curated(spark, zone, "exams").count() == 0
+
+
 def test_quarantine_view_drops_lines_of_superseded_archives(spark, tmp_path):
     from tests.golden import EXAMS, PATIENTS, zip_bytes
     landing_dir = str(tmp_path / "lake")
