@@ -1,7 +1,7 @@
 """Near copies of documents by Order MinHash, verified by alignment.
 
 Exact copies are gathered first.  Each distinct text is then sketched several
-times: under a random order of its five-word runs, told apart by occurrence,
+times: under a random order of its three-word runs, told apart by occurrence,
 the two smallest are kept in the order in which the text has them.  Texts that
 share a sketch share content in the same order, as texts a few edits apart do.
 All texts of a sketch are compared with its first and its last one only, so the
@@ -26,8 +26,9 @@ from lablake.llm.text_bytes import BLOCK_BYTES, TextBytes, mixed
 from lablake.llm.words import blocks, text_column
 from lablake.session import shared_root
 
-WORDS = 5
-SKETCHES = 20
+# Of pairs at the least similarity that counts, 98 % or more share one of so many sketches.
+WORDS = 3
+SKETCHES = 60
 # One minus the edit distance in words, divided by the longer text's words.
 SIMILARITY = 0.8
 # Pairs whose texts one task aligns at a time.

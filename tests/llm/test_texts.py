@@ -127,6 +127,16 @@ def test_near_copies_form_classes(spark):
     assert sorted(r.doc_id for r in near_copies.without_near_copies(rows).collect()) == [0, 1, 4, 5]
 
 
+def test_scattered_edits_are_found(spark):
+    # Made up: pairs of texts at the least similarity that counts.
+    rng, rows = random.Random(9), []
+    for p in range(100):
+        base, new = words(100 + p, 300), set(rng.sample(range(300), 60))
+        rows += [(2 * p, " ".join(base), "r", 1), (2 * p + 1, " ".join("new" if i in new else w for i, w in enumerate(base)), "r", 1)]
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.class_id == r.doc_id - 1 for r in got) >= 97
+
+
 def test_shared_passage_stays_once(spark):
     passage = " ".join(words(7, 60))
     texts = [" ".join([*words(s, 80), passage, *words(s + 1, 80)]) for s in (10, 20, 30)] + [" ".join(words(40, 200)), "", None]
