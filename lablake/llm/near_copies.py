@@ -4,9 +4,13 @@ Exact copies are gathered first.  Each distinct text is then sketched several
 times: under a random order of its three-word runs, told apart by occurrence,
 the two smallest are kept in the order in which the text has them.  Texts that
 share a sketch share content in the same order, as texts a few edits apart do.
-All texts of a sketch are compared with its first and its last one only, so the
-work grows with the texts, not with their pairs: an alignment within a band
-decides whether their words are similar enough.  What is linked forms a class.
+An alignment within a band decides whether their words are similar enough, and
+what is linked forms a class.
+
+All texts of a sketch are first compared with the one that shares most sketches
+with others, which is the original where copies were edited apart.  Then any two
+texts of a sketch that are not in one class yet are compared too, unless their
+counts of words already rule out enough similarity.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from lablake.llm.components import components, join_counted
 from lablake.llm.edit_distance import edit_distance
 from lablake.llm.text_bytes import BLOCK_BYTES, TextBytes, mixed
 from lablake.llm.words import blocks, text_column
-from lablake.session import shared_root
+from lablake.session import shared_root, work_dir
 
 # Of pairs at the least similarity that counts, 98 % or more share one of so many sketches.
 WORDS = 3
@@ -33,6 +37,10 @@ SKETCHES = 60
 SIMILARITY = 0.8
 # Pairs whose texts one task aligns at a time.
 SALT_PAIRS = 2000
+# Words are counted by hash in so many bins.
+BINS = 256
+# Texts of a sketch that meet another such number of them in one task.
+BLOCK_TEXTS = 1000
 
 
 def _runs(text: TextBytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,8 +87,15 @@ def sketches(texts: pa.LargeStringArray, number: int = SKETCHES) -> tuple[np.nda
     return out, filled
 
 
+def word_bins(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each text has, and a row of BINS counts of them, up to 255 each."""
+    starts, ends, words = text.words()
+    place = np.repeat(np.arange(len(words)), words) * BINS + (text.hashes(starts, ends) % np.uint64(BINS)).astype(np.int64)
+    return words, np.minimum(np.bincount(place, minlength=len(words) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+
+
 def _sketched(documents: DataFrame) -> DataFrame:
-    """(digest, first, copies, words, sketches) per distinct text, stored with a number `node`."""
+    """(digest, first, copies, words, bins, sketches) per distinct text, stored with a number `node`."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", BLOCK_BYTES):
             texts = text_column(block, "text")
@@ -89,14 +104,15 @@ def _sketched(documents: DataFrame) -> DataFrame:
             rows[filled] = np.arange(len(filled))
             ends = np.append(np.arange(len(filled) + 1), len(filled)) * SKETCHES
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(found.ravel()))
-            yield pa.record_batch([block.column("digest"), block.column("doc_id"),
-                                   pa.array(TextBytes(texts).words()[2].astype(np.int64)), lists.take(pa.array(rows))],
-                                  names=["digest", "doc_id", "words", "sketches"])
+            words, bins = word_bins(TextBytes(texts))
+            yield pa.record_batch([block.column("digest"), block.column("doc_id"), pa.array(words.astype(np.int64)),
+                                   pa.array([row.tobytes() for row in bins], pa.binary()), lists.take(pa.array(rows))],
+                                  names=["digest", "doc_id", "words", "bins", "sketches"])
 
     rows = documents.select(digest_of(F.col("text")).alias("digest"), "doc_id", "text") \
-        .mapInArrow(sketch, "digest binary, doc_id long, words long, sketches array<long>")
+        .mapInArrow(sketch, "digest binary, doc_id long, words long, bins binary, sketches array<long>")
     return rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.max("words").alias("words"),
-                                      F.max("sketches").alias("sketches")) \
+                                      F.max("bins").alias("bins"), F.max("sketches").alias("sketches")) \
         .withColumn("node", F.monotonically_increasing_id()).checkpoint()
 
 
@@ -105,16 +121,62 @@ def digest_of(text):
     return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """(a, b): each text beside the first and the last text of its sketches, if their lengths allow enough similarity."""
-    members = nodes.select("node", "words", F.explode("sketches").alias("sketch"))
-    text = F.struct("node", "words")
-    edges = members.groupBy("sketch").agg(F.array(F.min(text), F.max(text)).alias("edges"), F.count("*").alias("n")) \
-        .where(F.col("n") > 1).checkpoint()
-    pairs = join_counted(members, edges, "sketch", "n").select("node", "words", F.explode("edges").alias("edge"))
-    shorter, longer = F.least("words", "edge.words"), F.greatest("words", "edge.words")
-    return pairs.where((F.col("node") != F.col("edge.node")) & (shorter >= longer * SIMILARITY)) \
-        .select(F.col("node").alias("a"), F.col("edge.node").alias("b")).distinct().checkpoint()
+def _shared(nodes: DataFrame) -> DataFrame:
+    """(sketch, node, words, partner) for the sketches of several texts; the partner shares most sketches with others."""
+    members = nodes.select("node", F.explode("sketches").alias("sketch"))
+    counts = members.groupBy("sketch").agg(F.count("*").alias("n")).where(F.col("n") > 1).checkpoint()
+    members = join_counted(members, counts, "sketch", "n").checkpoint()
+    weights = members.groupBy("node").agg(F.sum("n").alias("weight")).join(nodes.select("node", "words"), "node")
+    members = members.select("sketch", "node").join(weights, "node")
+    partners = members.groupBy("sketch").agg(F.max(F.struct("weight", "node", "words")).alias("partner"), F.count("*").alias("n")).checkpoint()
+    return join_counted(members.select("sketch", "node", "words"), partners, "sketch", "n") \
+        .where(F.col("node") != F.col("partner.node")).select("sketch", "node", "words", "partner").checkpoint()
+
+
+def _with_partners(shared: DataFrame) -> DataFrame:
+    """(a, b): each text beside the partners of its sketches, if their lengths allow enough similarity."""
+    shorter, longer = F.least("words", "partner.words"), F.greatest("words", "partner.words")
+    return shared.where(shorter >= longer * SIMILARITY) \
+        .select(F.col("node").alias("a"), F.col("partner.node").alias("b")).distinct().checkpoint()
+
+
+def _most_edits(longer):
+    """The largest edit distance at which texts, the longer of which has so many words, are similar enough."""
+    return np.floor(longer * (1 - SIMILARITY) + 1e-9).astype(np.int64)
+
+
+def _possible(texts: pa.Table) -> pa.Table:
+    """(a, b): the texts of two blocks, or of one, that are in different classes and can be similar by their words.
+
+    Each edit changes one word of either text at most, so there are as many
+    edits as words that one text has beyond those of the other.
+    """
+    node, root, words, block = (texts[c].to_numpy() for c in ("node", "root", "words", "block"))
+    bins = np.frombuffer(b"".join(texts["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
+    two, found = block.min() != block.max(), []
+    for i in range(len(node)):
+        others = np.flatnonzero((root != root[i]) & (node > node[i]) & ((block != block[i]) | (not two)))
+        apart = np.abs(words[others] - words[i])
+        most = _most_edits(np.maximum(words[others], words[i]))
+        others, apart, most = (x[apart <= most] for x in (others, apart, most))
+        others = others[np.abs(bins[others] - bins[i]).sum(1) + apart <= 2 * most]
+        found.append((np.full(len(others), node[i]), node[others]))
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    return pa.table({"a": a, "b": b})
+
+
+def _across_classes(shared: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """(a, b): texts that share a sketch but no class, have not been compared, and can be similar by their words."""
+    rows = shared.select("sketch", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    several = rows.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")) \
+        .where(F.col("least") < F.col("most")).select("sketch", "n").checkpoint()
+    blocks_of = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
+    # Every two blocks of a sketch's texts meet in one group.
+    dealt = join_counted(rows, several, "sketch", "n").withColumn("block", F.pmod(F.xxhash64("node"), blocks_of).cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1))) \
+        .join(nodes.select("node", "words", "bins"), "node")
+    return dealt.groupBy("sketch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+        .applyInArrow(_possible, "a long, b long").distinct().checkpoint()
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,17 +185,20 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(batch.column("text_a"), batch.column("text_b"), strict=True):
             a, b = a.as_py().split(), b.as_py().split()
             longer = max(len(a), len(b))
-            kept.append(edit_distance(a, b, math.floor(longer * (1 - SIMILARITY) + 1e-9)) is not None)
+            kept.append(edit_distance(a, b, int(_most_edits(longer))) is not None)
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The candidates whose alignment shows enough similarity."""
-    pairs = _candidates(nodes)
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    # Copies are dropped before the shuffle, and only candidates' texts go on.
+def _texts(documents: DataFrame, nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    """(node, text) of the texts that share a sketch."""
+    wanted = shared.select("node").union(shared.select("partner.node")).distinct()
+    # Copies are dropped before the shuffle, and only the wanted texts go on.
     texts = documents.select(digest_of(F.col("text")).alias("digest"), "text").groupBy("digest").agg(F.first("text").alias("text"))
-    texts = nodes.join(wanted, "node").select("digest", "node").join(texts, "digest").select("node", "text").checkpoint()
+    return nodes.join(wanted, "node").select("digest", "node").join(texts, "digest").select("node", "text").checkpoint()
+
+
+def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose alignment shows enough similarity."""
     # A text of many pairs is copied to as many tasks as they fill.
     salts = max(1, math.ceil(pairs.count() / SALT_PAIRS))
     pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(salts)))
@@ -143,11 +208,33 @@ def _links(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         .mapInArrow(_similar, "a long, b long")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """`rows` written and read back, with their real size.
+
+    A checkpoint keeps the estimated size, which joins multiply: after the
+    rounds of two searches for components the number itself takes long to compute.
+    """
+    path = work_dir(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _roots(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, root) for the texts that have near copies; those of a class have the same root."""
+    shared = _shared(nodes)
+    texts = _texts(documents, nodes, shared)
+    roots = _stored(components(_stored(_aligned(_with_partners(shared), texts))))
+    links = _stored(_aligned(_across_classes(shared, nodes, roots), texts))
+    if links.isEmpty():
+        return roots
+    return _stored(components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)))
+
+
 def _classes(documents: DataFrame) -> DataFrame:
     """Per distinct text: digest, first, copies, class_id and whether it is the one of its class to keep."""
     shared_root(documents.sparkSession)
     nodes = _sketched(documents)
-    roots = components(_links(documents, nodes))
+    roots = _roots(documents, nodes)
     texts = nodes.join(roots, "node", "left").select("digest", "first", "copies", F.coalesce("root", "node").alias("root"))
     kept = texts.groupBy("root").agg(F.min(F.struct("first", "digest")).alias("kept"), F.count("*").alias("texts")).checkpoint()
     return join_counted(texts, kept, "root", "texts").select("digest", "first", "copies", F.col("kept.first").alias("class_id"),

@@ -127,6 +127,16 @@ def test_near_copies_form_classes(spark):
     assert sorted(r.doc_id for r in near_copies.without_near_copies(rows).collect()) == [0, 1, 4, 5]
 
 
+def test_copies_edited_apart_join_their_original(spark):
+    # Made up: every copy has other words replaced, so it is similar to the original but to hardly any other copy.
+    rng, base = random.Random(8), words(8, 300)
+    texts = [" ".join(f"new{rng.random()}" if i in new else w for i, w in enumerate(base))
+             for new in (set(rng.sample(range(300), 45)) for _ in range(200))]
+    texts.insert(100, " ".join(base))
+    rows = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.class_id for r in near_copies.near_copy_classes(rows).collect()} == {0}
+
+
 def test_scattered_edits_are_found(spark):
     # Made up: pairs of texts at the least similarity that counts.
     rng, rows = random.Random(9), []
@@ -137,6 +147,18 @@ def test_scattered_edits_are_found(spark):
     assert sum(r.class_id == r.doc_id - 1 for r in got) >= 97
 
 
+def test_texts_of_a_sketch_all_meet(spark, monkeypatch):
+    # Made up: two originals share a long passage; blocks of a few texts have to find the copies of both.
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 3)
+    rng, passage, rows = random.Random(10), words(10, 150), []
+    for i in range(40):
+        base = passage + words(11 + i % 2, 150)
+        new = set(rng.sample(range(300), 30))
+        rows.append((i, " ".join(f"new{rng.random()}" if j in new else w for j, w in enumerate(base)), "r", 1))
+    got = near_copies.near_copy_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.class_id == r.doc_id % 2 for r in got)
+
+
 def test_shared_passage_stays_once(spark):
     passage = " ".join(words(7, 60))
     texts = [" ".join([*words(s, 80), passage, *words(s + 1, 80)]) for s in (10, 20, 30)] + [" ".join(words(40, 200)), "", None]
