@@ -109,8 +109,8 @@ def without_repeated_passages(documents: DataFrame) -> DataFrame:
 
     All rows stay, with all columns; a column `removed` is added, or replaced,
     with the (start, length) of each passage taken out, in bytes of the original
-    text.  Passages that only one document repeats stay, and so does a word that
-    does nothing but repeat, as it has no boundaries to compare.  Rows that share a
+    text.  Passages that only one document repeats stay, and so does a word or
+    phrase that repeats every 16 bytes or less, as it has no boundaries to compare.  Rows that share a
     doc_id count as one document, and so do those without one, as the last.
     Null texts stay null.
     """
