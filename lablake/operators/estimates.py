@@ -1,4 +1,4 @@
-"""Approximate summaries and reproducible samples.
+"""Approximate summaries and reproducible sampling.
 
 All aggregates here are mergeable sketches or counts (HyperLogLog++,
 Greenwald-Khanna quantile summaries, partial counts), combined map-side, so a

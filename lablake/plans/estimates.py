@@ -1,4 +1,4 @@
-"""Approximate summaries and reproducible samples."""
+"""Approximate summaries and reproducible sampling."""
 
 from __future__ import annotations
 

@@ -1,11 +1,15 @@
 """Ingest: landing archives and loose member files -> raw zone, quarantine and ledger.
 
 Lake layout below a lake folder:
-  raw/patients, raw/exams    partitioned by (id_entidade, delivery)
-  quarantine/lines           malformed lines, partitioned by (id_entidade, delivery)
-  ledger/deliveries          one row per landing object and batch
+  raw/patients, raw/exams    partitioned by (id_entidade, delivery, load)
+  quarantine/lines           malformed lines, partitioned alike
+  ledger/deliveries          one row per version of a landing object and batch
   ledger/loose               one row per loose file and batch
 
+A load is one version of a landing object: its path and the time it was
+written.  An object written again under its old path is therefore a new load,
+which competes with all earlier ones of the same delivery.
+
 Data is written before the ledger, so a failed run leaves no ledger row and
 can simply be rerun.  Partitions are replaced with dynamic overwrite, so a
 replay of the same input rewrites the same partitions with the same rows.
@@ -16,12 +20,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lablake import schemas
 from lablake.functions import delivery_number
+from lablake.operators import curation
 from lablake.operators import lines as L
 from lablake.plans.params import LAKE_ROOT, LOAD_DATE
 from lablake.sinks.zones import ZONE_PARTITIONS, read_zone, write_partitioned
@@ -34,11 +39,19 @@ from lablake.session import path_exists, work_dir
 
 LEDGER_COLUMNS = ["path", "status", "id_entidade", "delivery_patients", "delivery_exams",
                   "patient_rows", "exam_rows", "malformed_rows"]
+COUNT_COLUMNS = ["patient_rows", "exam_rows", "malformed_rows", "hot_patients", "hot_exams"]
+VERSION = ["path", "modification_time"]
 LEDGER_SCHEMA = ("path string, status string, id_entidade string, delivery_patients string, delivery_exams string, "
-                 "patient_rows bigint, exam_rows bigint, malformed_rows bigint, modification_time timestamp")
+                 "patient_rows bigint, exam_rows bigint, malformed_rows bigint, hot_patients bigint, hot_exams bigint, "
+                 "modification_time timestamp, load_date date")
 QUARANTINE_COLUMNS = ["path", "member", "line_no", "line", "reason", "id_entidade", "delivery"]
 QUARANTINE_SCHEMA = ("path string, member string, line_no bigint, line binary, reason string, id_entidade string, "
                      "delivery string")
+# Each load's rows have partitions of their own; rows that came from no source object share one load.
+LOAD_PARTITIONS = (*ZONE_PARTITIONS, "load")
+SEED = "seed"
+# Line number of the row that stands for a partition from which all rows were taken.
+EMPTIED = -1
 RAW_PATIENT_COLUMNS = schemas.RAW_PATIENTS.fieldNames() + ["path", "line_no"]
 RAW_EXAM_COLUMNS = schemas.RAW_EXAMS.fieldNames() + ["path", "line_no"]
 
@@ -54,9 +67,19 @@ def zone_paths(lake_dir: str) -> dict[str, str]:
         "curated_patients": f"{lake_dir}/curated/patients",
         "curated_exams": f"{lake_dir}/curated/exams",
         "processed": f"{lake_dir}/ledger/processed",
+        "stages": f"{lake_dir}/ledger/stages",
+        "erased": f"{lake_dir}/ledger/erased",
     }
 
 
+def load_id(path: str = "path", modification_time: str | None = "modification_time") -> Column:
+    """Names one version of a source object: its path and, for landing objects, when it was written."""
+    parts = [F.col(path)]
+    if modification_time:
+        parts.append(F.unix_micros(modification_time).cast("string"))
+    return F.md5(F.concat_ws("|", *parts).cast("binary"))
+
+
 def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame | None = None,
                    inspected: DataFrame | None = None) -> DataFrame:
     """Status of each landing object: not_admitted, refused, superseded or ingested.
@@ -65,8 +88,9 @@ def archive_status(landing: DataFrame, lake_root: str, prior_ledger: DataFrame |
     one with the latest modification time (then greatest path) is ingested;
     the others are superseded.  Archives already ingested in earlier runs
     (prior_ledger) compete too; when one of them loses, a `superseded` row
-    for it is returned as well, with `prior` true.  One window pass sorts one
-    row per archive; incomplete archives form windows of their own.
+    for it is returned as well, with `prior` true.  That may be an older
+    version of the same path.  One window pass sorts one row per archive;
+    incomplete archives form windows of their own.
     """
     cols = ["path", "modification_time", "id_entidade", "delivery_patients", "delivery_exams"]
     cand = assess_archives(landing, lake_root, inspected).select(
@@ -105,30 +129,42 @@ def classified_archive_lines(landing: DataFrame, status: DataFrame, lake_root: s
         lines = expand_chosen_lines(admitted_only(landing, lake_root))
     lines = lines.where(F.col("line_no") > 0)
     loadable = status.where(F.col("status").isin("ingested", "superseded")).select(
-        "path", "status", "id_entidade", "delivery_patients", "delivery_exams")
+        *VERSION, load_id().alias("load"), "status", "id_entidade", "delivery_patients", "delivery_exams")
     joined = lines.join(loadable, "path")
     text = L.decode_utf8(F.col("line"))
     obj = F.when(F.col("role") == "patients", "pacientes").otherwise("exames")
     return joined.select(
-        "path", "member", "line_no", F.col("line").alias("line_bytes"), text.alias("line"), obj.alias("object"),
+        *VERSION, "load", "member", "line_no", F.col("line").alias("line_bytes"), text.alias("line"), obj.alias("object"),
         "status", "id_entidade",
         F.when(F.col("role") == "patients", F.col("delivery_patients")).otherwise(F.col("delivery_exams"))
         .alias("delivery"),
     ).withColumn("reason", L.malformed_reason(F.col("line"), F.col("object")))
 
 
-def raw_rows(classified: DataFrame, load_date: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Well-formed lines bound into raw patient and raw exam rows."""
+def raw_rows(classified: DataFrame, load_date: dt.date | Column) -> tuple[DataFrame, DataFrame]:
+    """Well-formed lines bound into raw patient and raw exam rows, with the load that each belongs to."""
     good = classified.where(F.col("reason").isNull()).withColumn("data_carga", F.lit(load_date))
-    patients = L.bind_patients(good.where(F.col("object") == "pacientes")).select(*RAW_PATIENT_COLUMNS)
-    exams = L.bind_exams(good.where(F.col("object") == "exames")).select(*RAW_EXAM_COLUMNS)
+    patients = L.bind_patients(good.where(F.col("object") == "pacientes")).select(*RAW_PATIENT_COLUMNS, "load")
+    exams = L.bind_exams(good.where(F.col("object") == "exames")).select(*RAW_EXAM_COLUMNS, "load")
     return patients, exams
 
 
 def quarantine_rows(classified: DataFrame) -> DataFrame:
     """Malformed lines with their bytes, reason, provider and delivery."""
     return classified.where(F.col("reason").isNotNull()).select(
-        "path", "member", "line_no", F.col("line_bytes").alias("line"), "reason", "id_entidade", "delivery")
+        "path", "member", "line_no", F.col("line_bytes").alias("line"), "reason", "id_entidade", "delivery", "load")
+
+
+def load_counts(classified: DataFrame, load_date: dt.date | Column) -> DataFrame:
+    """Per load: stored, accepted and malformed lines."""
+    patients, exams = raw_rows(classified, load_date)
+    found = [("malformed_rows", None, quarantine_rows(classified).withColumn("accepted", F.lit(False))),
+             ("patient_rows", "hot_patients", curation.curate_patients(patients)),
+             ("exam_rows", "hot_exams", curation.curate_exams(exams))]
+    parts = [rows.select("load", F.lit(name).alias("kind"), F.lit(hot).alias("hot"), "accepted") for name, hot, rows in found]
+    lines = parts[0].union(parts[1]).union(parts[2])
+    return lines.groupBy("load").agg(*[
+        F.count(F.when((F.col("kind") == c) | (F.col("accepted") & (F.col("hot") == c)), 1)).alias(c) for c in COUNT_COLUMNS])
 
 
 def _batch_key(identity: DataFrame, *cols: str) -> F.Column:
@@ -142,31 +178,33 @@ def _batch_key(identity: DataFrame, *cols: str) -> F.Column:
     return key.scalar()
 
 
-def _write_loads(rows: DataFrame, path: str) -> None:
-    """Write rows below their provider, delivery and source; other sources' rows stay as they are."""
-    load = F.coalesce(F.hex(F.xxhash64("path")), F.lit("seed"))
-    write_partitioned(rows.withColumn("load", load), path, (*ZONE_PARTITIONS, "load"))
+def write_loads(rows: DataFrame, path: str) -> None:
+    """Write rows below their provider, delivery and load; other loads' rows stay as they are."""
+    write_partitioned(rows, path, LOAD_PARTITIONS)
 
 
-def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD_DATE,
+def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date | Column = LOAD_DATE,
                     lake_root: str = LAKE_ROOT, epoch: int | None = None) -> DataFrame:
     """Ingest landing objects into lake_dir; returns the lake's ledger (latest row per object).
 
     Archives that the ledger has with the same modification time are skipped,
     so a replay changes nothing, whatever its load date.  The rest compete with
-    those ingested earlier, so an older resend never replaces a newer delivery.
-    Each archive's rows lie in partitions of their own, and the ledger, written
-    last, decides which of them read_raw returns.  With `epoch` (a micro-batch id) the ledger rows go to
-    partition e<epoch>; otherwise the batch is keyed by a hash of its input,
-    so a replay rewrites the same partition with the same rows.
+    those ingested earlier, so an older resend never replaces a newer delivery;
+    an object written again under its old path competes with its own older
+    version too.  Each load's rows lie in partitions of their own, and the
+    ledger, written last, decides which of them read_raw returns.
+
+    `load_date` is one date or an expression over `modification_time`.  With
+    `epoch` (a micro-batch id) the ledger rows go to partition e<epoch>;
+    otherwise the batch is keyed by a hash of its input, so a replay rewrites
+    the same partition with the same rows.
     """
     spark = landing.sparkSession
     zones = zone_paths(lake_dir)
     prior = None
     if path_exists(spark, zones["ledger"]):
-        known = read_ledger(spark, lake_dir)
-        landing = landing.join(known.select("path", "modification_time"), ["path", "modification_time"], "left_anti")
-        prior = known.join(landing.select("path"), "path", "left_anti")
+        prior = read_loads(spark, lake_dir)
+        landing = landing.join(prior.select(*VERSION), VERSION, "left_anti")
     # One read of the admitted archives' bytes feeds both the status and the lines.
     records = archive_records(admitted_only(landing, lake_root)).persist(StorageLevel.MEMORY_AND_DISK)
     status = archive_status(landing, lake_root, prior, summaries_of(records)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -175,28 +213,20 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     try:
         ingested = classified.where(F.col("status") == "ingested")
         patients, exams = raw_rows(ingested, load_date)
-        _write_loads(patients, zones["raw_patients"])
-        _write_loads(exams, zones["raw_exams"])
-        _write_loads(quarantine_rows(ingested), zones["quarantine"])
-        counts = classified.groupBy("path").agg(
-            F.count(F.when(F.col("reason").isNull() & (F.col("object") == "pacientes"), 1)).alias("patient_rows"),
-            F.count(F.when(F.col("reason").isNull() & (F.col("object") == "exames"), 1)).alias("exam_rows"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("malformed_rows"),
-        )
+        write_loads(without_erased(patients, lake_dir), zones["raw_patients"])
+        write_loads(without_erased(exams, lake_dir), zones["raw_exams"])
+        write_loads(_without_erased_lines(quarantine_rows(ingested), lake_dir), zones["quarantine"])
         loaded = F.col("status").isin("ingested", "superseded")
-        count_cols = ("patient_rows", "exam_rows", "malformed_rows")
-        ledger = new_status.join(counts, "path", "left").select(
+        ledger = new_status.withColumn("load", load_id()).join(load_counts(classified, load_date), "load", "left").select(
             "path", "status", "id_entidade", "delivery_patients", "delivery_exams",
-            *[F.when(loaded, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in count_cols],
-            "modification_time",
+            *[F.when(loaded, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c) for c in COUNT_COLUMNS],
+            "modification_time", F.lit(load_date).alias("load_date"),
         )
         if prior is not None:
-            demoted = status.where(F.col("prior")).select("path", "status").join(
-                prior.select("path", "id_entidade", "delivery_patients", "delivery_exams", *count_cols,
-                             "modification_time"), "path")
+            demoted = status.where(F.col("prior")).select(*VERSION, "status").join(prior.drop("status"), VERSION)
             ledger = ledger.unionByName(demoted)
         if epoch is None:
-            key = _batch_key(new_status, "path", "modification_time")
+            key = _batch_key(new_status, *VERSION)
             ledger = ledger.withColumn("batch", key).withColumn("epoch", F.lit(-1).cast("long"))
         else:
             ledger = ledger.withColumn("batch", F.lit(f"e{epoch:012d}")).withColumn("epoch", F.lit(epoch).cast("long"))
@@ -207,21 +237,71 @@ def ingest_archives(landing: DataFrame, lake_dir: str, load_date: dt.date = LOAD
     return read_ledger(spark, lake_dir)
 
 
-def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """Current ledger row per landing object.
+def _ledger_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Every row that ingest wrote, with its batch."""
+    path, schema = zone_paths(lake_dir)["ledger"], LEDGER_SCHEMA + ", epoch bigint, batch string"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
 
-    An archive's status only moves from ingested to superseded (a newer
-    archive of the same delivery arrived), so superseded rows rank first,
-    then the latest micro-batch, then the batch key.
+def read_loads(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Current ledger row per version of a landing object.
+
+    A version's status only moves from ingested to superseded (a newer archive
+    of the same delivery arrived), so superseded rows rank first, then the
+    latest micro-batch, then the batch key.
     """
-    path = zone_paths(lake_dir)["ledger"]
-    fields = [*LEDGER_COLUMNS[1:], "modification_time"]
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    led = spark.read.schema(LEDGER_SCHEMA + ", epoch bigint, batch string").parquet(path)
+    rows = _ledger_rows(spark, lake_dir)
+    fields = [c for c in rows.columns if c not in (*VERSION, "epoch", "batch")]
     rank = F.when(F.col("status") == "superseded", 2).when(F.col("status") == "ingested", 1).otherwise(0)
-    best = led.groupBy("path").agg(F.max(F.struct(rank.alias("rank"), "epoch", "batch", *fields)).alias("b"))
-    return best.select("path", *[F.col(f"b.{c}").alias(c) for c in fields])
+    best = rows.groupBy(*VERSION).agg(F.max(F.struct(rank.alias("rank"), "epoch", "batch", *fields)).alias("b"))
+    return best.select(*VERSION, *[F.col(f"b.{c}").alias(c) for c in fields])
+
+
+def read_ledger(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Ledger row of the newest version of each landing object."""
+    loads = read_loads(spark, lake_dir)
+    fields = [c for c in loads.columns if c not in VERSION]
+    newest = loads.groupBy("path").agg(F.max(F.struct("modification_time", *fields)).alias("n"))
+    return newest.select("path", *[F.col(f"n.{c}").alias(c) for c in (*fields, "modification_time")])
+
+
+# Stages that follow ingest -------------------------------------------------
+
+STAGE_SCHEMA = "rows bigint, stage string, batch string"
+
+
+def pending_batches(spark: SparkSession, lake_dir: str, stage: str) -> DataFrame:
+    """Ledger rows of the ingest batches that `stage` has not completed yet."""
+    rows, path = _ledger_rows(spark, lake_dir), zone_paths(lake_dir)["stages"]
+    if not path_exists(spark, path):
+        return rows
+    done = spark.read.schema(STAGE_SCHEMA).parquet(path).where(F.col("stage") == stage).select("batch")
+    return rows.join(done, "batch", "left_anti")
+
+
+def complete_batches(batches: DataFrame, lake_dir: str, stage: str) -> None:
+    """Record that `stage` is complete for the ingest batches of these ledger rows."""
+    done = batches.groupBy("batch").agg(F.count(F.lit(1)).alias("rows")).withColumn("stage", F.lit(stage))
+    write_partitioned(done, zone_paths(lake_dir)["stages"], ("stage", "batch"))
+
+
+# Patients who asked to be forgotten ------------------------------------------
+
+PATIENT_KEY = ["id_entidade", "id_paciente"]
+
+
+def erased_patients(spark: SparkSession, lake_dir: str) -> DataFrame | None:
+    """(id_entidade, id_paciente) of all erasure requests, or None if there never was one."""
+    path = zone_paths(lake_dir)["erased"]
+    return spark.read.schema("id_entidade string, id_paciente string").parquet(path) if path_exists(spark, path) else None
+
+
+def without_erased(rows: DataFrame, lake_dir: str) -> DataFrame:
+    """Rows whose patient has not asked to be forgotten."""
+    erased = erased_patients(rows.sparkSession, lake_dir)
+    return rows if erased is None else rows.join(erased, PATIENT_KEY, "left_anti")
 
 
 def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,6 +310,15 @@ def ingest_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select(*LEDGER_COLUMNS)
 
 
+def with_patient(lines: DataFrame) -> DataFrame:
+    """Quarantined lines with the id_paciente that their first field gives."""
+    return lines.withColumn("id_paciente", F.get(L.fields_of(L.decode_utf8("line")), 0))
+
+
+def _without_erased_lines(lines: DataFrame, lake_dir: str) -> DataFrame:
+    return without_erased(with_patient(lines), lake_dir).drop("id_paciente")
+
+
 # Loose member files -------------------------------------------------------
 
 LOOSE_LEDGER_COLUMNS = ["path", "member", "status", "id_entidade", "delivery", "object", "data_rows",
@@ -244,12 +333,13 @@ def ingest_loose(member_lines: DataFrame, lake_dir: str, load_date: dt.date = LO
     lines = with_member_fields(member_lines)
     data = lines.where((F.col("line_no") > 0) & F.col("id_entidade").isNotNull())
     classified = L.classify(data).withColumn("line_bytes", F.encode("line", "UTF-8")) \
+        .withColumn("load", load_id(modification_time=None)) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         patients, exams = raw_rows(classified, load_date)
-        _write_loads(patients, zones["raw_patients"])
-        _write_loads(exams, zones["raw_exams"])
-        _write_loads(quarantine_rows(classified), zones["quarantine"])
+        write_loads(without_erased(patients, lake_dir), zones["raw_patients"])
+        write_loads(without_erased(exams, lake_dir), zones["raw_exams"])
+        write_loads(_without_erased_lines(quarantine_rows(classified), lake_dir), zones["quarantine"])
         files = lines.groupBy("path", "member", "id_entidade", "delivery", "object").agg(
             F.count(F.when(F.col("line_no") > 0, 1)).alias("data_lines"))
         counts = classified.groupBy("path").agg(F.count(F.when(F.col("reason").isNotNull(), 1)).alias("bad"))
@@ -289,43 +379,43 @@ def ingest_loose_members(spark: SparkSession, folder: str) -> DataFrame:
 def seed_raw_zone(raw_patients: DataFrame, raw_exams: DataFrame, lake_dir: str) -> None:
     """Store existing raw tables as the lake's raw zone."""
     zones = zone_paths(lake_dir)
-    _write_loads(raw_patients.withColumn("path", F.lit(None).cast("string"))
-                 .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_PATIENT_COLUMNS),
-                 zones["raw_patients"])
-    _write_loads(raw_exams.withColumn("path", F.lit(None).cast("string"))
-                 .withColumn("line_no", F.lit(None).cast("long")).select(*RAW_EXAM_COLUMNS),
-                 zones["raw_exams"])
+    for rows, columns, name in ((raw_patients, RAW_PATIENT_COLUMNS, "raw_patients"), (raw_exams, RAW_EXAM_COLUMNS, "raw_exams")):
+        rows = rows.withColumn("path", F.lit(None).cast("string")).withColumn("line_no", F.lit(None).cast("long"))
+        write_loads(rows.select(*columns, F.lit(SEED).alias("load")), zones[name])
 
 
 def _current_loads(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
-    """What the ledgers hold as current: source paths, and the deliveries with rows as (object, id_entidade, delivery)."""
-    ledger = read_ledger(spark, lake_dir).where(F.col("status") == "ingested")
-    parts = [ledger.where(F.col(rows) > 0).select(F.lit(name).alias("object"), "id_entidade", F.col(label).alias("delivery"))
+    """What the ledgers hold as current: load ids, and the deliveries with rows as (object, id_entidade, delivery)."""
+    archives = read_loads(spark, lake_dir).where(F.col("status") == "ingested")
+    parts = [archives.where(F.col(rows) > 0).select(F.lit(name).alias("object"), "id_entidade", F.col(label).alias("delivery"))
              for name, rows, label in (("pacientes", "patient_rows", "delivery_patients"),
                                        ("exames", "exam_rows", "delivery_exams"))]
-    paths = ledger.select("path")
-    loose = read_loose_ledger(spark, lake_dir).where(F.col("status") == "ingested")
-    paths = paths.union(loose.select("path")).distinct()
-    loose_parts = loose.where(F.col("data_rows") > 0).select("object", "id_entidade", "delivery")
-    return paths, parts[0].union(parts[1]).union(loose_parts).distinct()
+    loose = read_loose_ledger(spark, lake_dir).where((F.col("status") == "ingested") & (F.col("data_rows") > 0))
+    loads = archives.select(load_id().alias("load")).union(loose.select(load_id(modification_time=None)))
+    return loads, parts[0].union(parts[1]).union(loose.select("object", "id_entidade", "delivery")).distinct()
 
 
-def read_raw(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(raw patients, raw exams) of a lake: the rows of current archives and loose files.
+def raw_loads(spark: SparkSession, lake_dir: str, kind: str) -> DataFrame:
+    """Current raw rows of `kind` ('patients' or 'exams') with all stored columns, `load` among them.
 
-    Rows that were seeded without a source stay until a current load has rows
-    of the same provider and delivery.
+    Superseded loads are pruned as partitions.  Rows that were seeded without a
+    source stay until a current load has rows of the same provider and delivery.
     """
-    zones = zone_paths(lake_dir)
-    paths, loaded = _current_loads(spark, lake_dir)
+    schema = schemas.RAW_PATIENTS if kind == "patients" else schemas.RAW_EXAMS
+    stored = T.StructType([*schema.fields, T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()),
+                           T.StructField("load", T.StringType())])
+    rows = read_zone(spark, zone_paths(lake_dir)[f"raw_{kind}"], stored).where(~F.col("line_no").eqNullSafe(EMPTIED))
+    loads, loaded = _current_loads(spark, lake_dir)
+    replaced = loaded.where(F.col("object") == ("pacientes" if kind == "patients" else "exames")).drop("object")
+    seeded = rows.where(F.col("load") == SEED).join(replaced, ["id_entidade", "delivery"], "left_anti")
+    return rows.where(F.col("load") != SEED).join(loads, "load", "left_semi").select(*stored.fieldNames()) \
+        .unionByName(seeded.select(*stored.fieldNames()))
 
-    def current(name: str, schema: T.StructType, kind: str) -> DataFrame:
-        rows = read_zone(spark, zones[name], T.StructType([*schema.fields, T.StructField("path", T.StringType())]))
-        replaced = loaded.where(F.col("object") == kind).drop("object")
-        seeded = rows.where(F.col("path").isNull()).join(replaced, ["id_entidade", "delivery"], "left_anti")
-        return rows.join(paths, "path", "left_semi").select(*schema.fieldNames()).unionByName(seeded.select(*schema.fieldNames()))
 
-    return current("raw_patients", schemas.RAW_PATIENTS, "pacientes"), current("raw_exams", schemas.RAW_EXAMS, "exames")
+def read_raw(spark: SparkSession, lake_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(raw patients, raw exams) of a lake: the rows of current archives and loose files, and those seeded."""
+    return (raw_loads(spark, lake_dir, "patients").select(*schemas.RAW_PATIENTS.fieldNames()),
+            raw_loads(spark, lake_dir, "exams").select(*schemas.RAW_EXAMS.fieldNames()))
 
 
 def upsert_raw_exams(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,8 +460,8 @@ def read_quarantine(spark: SparkSession, lake_dir: str) -> DataFrame:
     zones = zone_paths(lake_dir)
     if not path_exists(spark, zones["quarantine"]):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    lines = spark.read.parquet(zones["quarantine"]).select(*QUARANTINE_COLUMNS)
-    current = read_ledger(spark, lake_dir).where(F.col("status") == "ingested").select("path")
-    loose = read_loose_ledger(spark, lake_dir).where(F.col("status") == "ingested").select("path")
-    current = current.unionByName(loose)
-    return lines.join(current, "path", "left_semi")
+    lines = spark.read.schema(QUARANTINE_SCHEMA + ", load string").parquet(zones["quarantine"]) \
+        .where(F.col("line_no") != EMPTIED)
+    current = read_loads(spark, lake_dir).where(F.col("status") == "ingested").select(load_id().alias("load"))
+    loose = read_loose_ledger(spark, lake_dir).where((F.col("status") == "ingested") & (F.col("malformed_rows") > 0))
+    return lines.join(current.union(loose.select(load_id(modification_time=None))), "load", "left_semi").select(*QUARANTINE_COLUMNS)

@@ -65,6 +65,11 @@ def golden_archive(entity: str = "LABA", number: int = 1, crlf: bool = False) ->
     })
 
 
+def archive(patients: str, exams: str, entity: str = "LABA", number: int = 1) -> bytes:
+    """An archive with the given member texts."""
+    return zip_bytes({f"{entity}_Pacientes_{number}.csv": patients.encode(), f"{entity}_Exames_{number}.csv": exams.encode()})
+
+
 def write_object(root: str, rel: str, data: bytes, mtime: float | None = None) -> str:
     path = os.path.join(root, rel.lstrip("/"))
     os.makedirs(os.path.dirname(path), exist_ok=True)
