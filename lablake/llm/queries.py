@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from lablake.llm import (
     byte_bpe,
     chat_format,
+    conversation_repair,
     exact_topk,
     near_copies,
     packing,
+    phrases,
     quality,
     repeated_passages,
+    repeated_strings,
     token_counts,
     token_files,
     vector_search,
@@ -97,6 +100,25 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.without_repeated_passages(read_table(spark, folder, "documents")).select("doc_id", "text", "removed")
 
 
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all repeated strings of 400 bytes are removed, as sizes and a digest."""
+    found = repeated_strings.without_repeated_strings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, folder, "documents").select("lang", "text"))
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Repair conversations: their faults, the cheapest edits and a digest of the repaired text."""
+    return conversation_repair.repair_conversations(turns).withColumn("repaired_sha256", F.sha2("repaired", 256)).drop("repaired")
+
+
 def _held_out() -> Column:
     """A fixed fifth of the documents, whose labels are only for evaluation."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
