@@ -7,10 +7,13 @@ share a sketch share content in the same order, as texts a few edits apart do.
 An alignment within a band decides whether their words are similar enough, and
 what is linked forms a class.
 
-All texts of a sketch are first compared with the one that shares most sketches
-with others, which is the original where copies were edited apart.  Then any two
-texts of a sketch that are not in one class yet are compared too, unless their
-counts of words already rule out enough similarity.
+Comparisons go in rounds, and each unites what it finds similar, so that few are
+left for the next.  First every text meets one other, the text that shares most
+sketches with it among those that share most with all; where copies were edited
+apart, that is their original.  Then the texts that are still apart from the
+others of this kind meet those.  Last, any two texts of a sketch that are not in
+one class yet are compared, unless their words and the halves in which these stand
+rule out enough similarity.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lablake.llm.components import components, join_counted
@@ -88,10 +91,17 @@ def sketches(texts: pa.LargeStringArray, number: int = SKETCHES) -> tuple[np.nda
 
 
 def word_bins(text: TextBytes) -> tuple[np.ndarray, np.ndarray]:
-    """How many words each text has, and a row of BINS counts of them, up to 255 each."""
+    """How many words each text has, and a row of counts of them by hash, up to 255 each.
+
+    The first BINS count all its words, the next those of its first half, the last those of its second half.
+    """
     starts, ends, words = text.words()
-    place = np.repeat(np.arange(len(words)), words) * BINS + (text.hashes(starts, ends) % np.uint64(BINS)).astype(np.int64)
-    return words, np.minimum(np.bincount(place, minlength=len(words) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+    hashes, owner = text.hashes(starts, ends), np.repeat(np.arange(len(words)), words)
+    at = np.arange(len(starts)) - np.repeat(np.cumsum(words) - words, words)
+    second = at >= words[owner] // 2
+    count = lambda places, bins: np.minimum(np.bincount(owner * bins + places, minlength=len(words) * bins), 255).astype(np.uint8).reshape(-1, bins)
+    places = (hashes % np.uint64(BINS)).astype(np.int64)
+    return words, np.concatenate([count(places, BINS), count(places + second * BINS, 2 * BINS)], axis=1)
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
@@ -134,10 +144,23 @@ def _shared(nodes: DataFrame) -> DataFrame:
 
 
 def _with_partners(shared: DataFrame) -> DataFrame:
-    """(a, b): each text beside the partners of its sketches, if their lengths allow enough similarity."""
+    """(a, b, first): each text beside the partners of its sketches, if their lengths allow enough similarity.
+
+    `first` marks one partner of each text, that with which it shares most sketches.
+    """
     shorter, longer = F.least("words", "partner.words"), F.greatest("words", "partner.words")
-    return shared.where(shorter >= longer * SIMILARITY) \
-        .select(F.col("node").alias("a"), F.col("partner.node").alias("b")).distinct().checkpoint()
+    pairs = shared.where(shorter >= longer * SIMILARITY) \
+        .groupBy(F.col("node").alias("a"), F.col("partner.node").alias("b")).agg(F.count("*").alias("common"))
+    # A text has no more partners than sketches.
+    order = Window.partitionBy("a").orderBy(F.col("common").desc(), "b")
+    return pairs.select("a", "b", (F.row_number().over(order) == 1).alias("first")).checkpoint()
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs whose texts are not in one class."""
+    root = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    return pairs.join(root("a"), "a", "left").join(root("b"), "b", "left") \
+        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def _most_edits(longer):
@@ -146,36 +169,45 @@ def _most_edits(longer):
 
 
 def _possible(texts: pa.Table) -> pa.Table:
-    """(a, b): the texts of two blocks, or of one, that are in different classes and can be similar by their words.
+    """(a, b): texts marked `asks` and others of other classes that can be similar by their words.
 
-    Each edit changes one word of either text at most, so there are as many
-    edits as words that one text has beyond those of the other.
+    Each edit changes one word of either text at most, so there are at least half
+    as many edits as words by which the texts differ.  An edit also moves the
+    middle by half a word at most, so the halves differ by three words for each
+    edit and two for each word that one text is longer, plus two for rounding.
     """
-    node, root, words, block = (texts[c].to_numpy() for c in ("node", "root", "words", "block"))
-    bins = np.frombuffer(b"".join(texts["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-    two, found = block.min() != block.max(), []
-    for i in range(len(node)):
-        others = np.flatnonzero((root != root[i]) & (node > node[i]) & ((block != block[i]) | (not two)))
+    node, root, words, asks, major = (texts[c].to_numpy() for c in ("node", "root", "words", "asks", "major"))
+    bins = np.frombuffer(b"".join(texts["bins"].to_pylist()), np.uint8).reshape(-1, 3 * BINS).astype(np.int16)
+    found = [(np.zeros(0, np.int64),) * 2]
+    for i in np.flatnonzero(asks):
+        # Two texts that both ask meet twice.
+        others = np.flatnonzero(~asks & (root != root[i]) & ((root == major) | (node > node[i])))
         apart = np.abs(words[others] - words[i])
         most = _most_edits(np.maximum(words[others], words[i]))
         others, apart, most = (x[apart <= most] for x in (others, apart, most))
-        others = others[np.abs(bins[others] - bins[i]).sum(1) + apart <= 2 * most]
+        differ = np.abs(bins[others] - bins[i])
+        others = others[(differ[:, :BINS].sum(1) + apart <= 2 * most) & (differ[:, BINS:].sum(1) <= 3 * most + 2 * apart + 2)]
         found.append((np.full(len(others), node[i]), node[others]))
     a, b = (np.concatenate(x) for x in zip(*found, strict=True))
     return pa.table({"a": a, "b": b})
 
 
 def _across_classes(shared: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """(a, b): texts that share a sketch but no class, have not been compared, and can be similar by their words."""
+    """(a, b): texts that share a sketch but no class and can be similar by their words."""
     rows = shared.select("sketch", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    several = rows.groupBy("sketch").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("n")) \
-        .where(F.col("least") < F.col("most")).select("sketch", "n").checkpoint()
-    blocks_of = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    # Every two blocks of a sketch's texts meet in one group.
-    dealt = join_counted(rows, several, "sketch", "n").withColumn("block", F.pmod(F.xxhash64("node"), blocks_of).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_of - 1))) \
-        .join(nodes.select("node", "words", "bins"), "node")
-    return dealt.groupBy("sketch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+    # The texts outside a sketch's largest class ask all others, so a large class is passed once, not compared with itself.
+    several = rows.groupBy("sketch", "root").agg(F.count("*").alias("n")).groupBy("sketch") \
+        .agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")) \
+        .select("sketch", "n", F.col("most.root").alias("major"), (F.col("n") - F.col("most.n")).alias("outside")) \
+        .where(F.col("outside") > 0).checkpoint()
+    dealt = join_counted(rows, several, "sketch", "n")
+    number = lambda c: F.ceil(F.col(c) / BLOCK_TEXTS).cast("int")
+    block = lambda c: F.pmod(F.xxhash64("node"), number(c)).cast("int")
+    every = lambda c: F.explode(F.sequence(F.lit(0), number(c) - 1))
+    columns = ["sketch", "node", "root", "major"]
+    others = dealt.select(*columns, F.lit(False).alias("asks"), block("n").alias("block"), every("outside").alias("asking"))
+    asking = dealt.where(F.col("root") != F.col("major")).select(*columns, F.lit(True), every("n"), block("outside"))
+    return others.union(asking).join(nodes.select("node", "words", "bins"), "node").groupBy("sketch", "block", "asking") \
         .applyInArrow(_possible, "a long, b long").distinct().checkpoint()
 
 
@@ -222,12 +254,13 @@ def _stored(rows: DataFrame) -> DataFrame:
 def _roots(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, root) for the texts that have near copies; those of a class have the same root."""
     shared = _shared(nodes)
-    texts = _texts(documents, nodes, shared)
-    roots = _stored(components(_stored(_aligned(_with_partners(shared), texts))))
-    links = _stored(_aligned(_across_classes(shared, nodes, roots), texts))
-    if links.isEmpty():
-        return roots
-    return _stored(components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)))
+    texts, pairs = _texts(documents, nodes, shared), _with_partners(shared)
+    roots = _stored(components(_stored(_aligned(pairs.where("first"), texts))))
+    for later in (lambda: _apart(pairs.where(~F.col("first")), roots).checkpoint(), lambda: _across_classes(shared, nodes, roots)):
+        links = _stored(_aligned(later(), texts))
+        if not links.isEmpty():
+            roots = _stored(components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links)))
+    return roots
 
 
 def _classes(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text operators against whole-text libraries, brute force and round trips, on small made-up rows."""
 
 import array
+import math
 import random
 import zlib
 from collections import Counter
@@ -159,6 +160,34 @@ def test_texts_of_a_sketch_all_meet(spark, monkeypatch):
     assert all(r.class_id == r.doc_id % 2 for r in got)
 
 
+def test_classes_equal_those_of_all_pairs(spark):
+    # Made up: edited copies, texts of the same sentences in another order, and texts that share half their words.
+    rng, texts = random.Random(12), []
+    sentences = [words(50 + i, 12) for i in range(12)]
+    for i in range(60):
+        order = rng.sample(range(12), 12) if i % 2 else list(range(12))
+        texts.append(" ".join(w if rng.random() > 0.03 * (i % 4) else f"new{rng.random()}" for n in order for w in sentences[n]))
+    texts += [" ".join(words(70, 70) + words(71 + i // 3, 70)) for i in range(12)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            longer = max(len(a.split()), len(b.split()))
+            if root[i] != root[j] and edit_distance(a.split(), b.split(), int(longer * 0.2 + 1e-9)) is not None:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = spark.createDataFrame([(i, t, "r", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id: r.class_id for r in near_copies.near_copy_classes(rows).collect()} == dict(enumerate(root))
+
+
+def test_few_reordered_texts_are_aligned(spark):
+    # Made up: 300 texts of the same sentences in random order share many sketches, and hardly two are similar.
+    rng, sentences = random.Random(13), [words(90 + i, 10) for i in range(20)]
+    texts = [" ".join(w for s in rng.sample(sentences, 20) for w in s) for _ in range(300)]
+    nodes = near_copies._sketched(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    roots = spark.createDataFrame([], "node long, root long")
+    assert near_copies._across_classes(near_copies._shared(nodes), nodes, roots).count() < 0.15 * math.comb(300, 2)
+
+
 def test_shared_passage_stays_once(spark):
     passage = " ".join(words(7, 60))
     texts = [" ".join([*words(s, 80), passage, *words(s + 1, 80)]) for s in (10, 20, 30)] + [" ".join(words(40, 200)), "", None]
