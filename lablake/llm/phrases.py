@@ -118,6 +118,15 @@ def frequent(rows: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int
     return found
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Unsigned values in as few bytes each as the largest needs."""
+    return values.astype(np.min_scalar_type(values.max())).tobytes() if values.size else b""
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // size}").astype(np.int64) if size else np.zeros(0, np.int64)
+
+
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
     """(lang, phrase, words, count) of phrases that occur `least` times; with words 0, parts of the number of all words."""
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -134,27 +143,30 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, most_words: in
             goal = (goal % routes).astype(np.int32)
             order = np.argsort(goal, kind="stable")
             bounds = np.append(np.flatnonzero(np.diff(goal[order], prepend=-1)), len(order))
+            # Each slice numbers its own strings from 1 on; 0 is END, which stands last here.
+            within, number = np.zeros(len(strings) + 1, bool), np.zeros(len(strings) + 1, np.int64)
             for start, end in zip(bounds, bounds[1:], strict=False):
                 own = order[start:end]
-                used, codes = np.unique(rows[:, own], return_inverse=True)
-                # END is the first of those used, if it occurs.
-                codes = codes.reshape(len(rows), -1) - int(used[0] == END)
-                words = strings.take(pa.array(used[used != END]))
-                yield pa.record_batch([
-                    pa.array([goal[own[0]]]), pa.array([words.to_pylist()], pa.list_(pa.string())),
-                    pa.array([codes.astype(np.int32).tobytes()], pa.binary()), pa.array([counts[own].tobytes()], pa.binary())],
-                    names=["route", "words", "suffixes", "counts"])
+                codes = rows[:, own]
+                within[codes] = True
+                within[END] = False
+                used = np.flatnonzero(within)
+                number[used], within[used] = np.arange(1, len(used) + 1), False
+                text = TextBytes(strings.take(pa.array(used)))
+                yield pa.record_batch([pa.array([x]) for x in (
+                    int(goal[own[0]]), len(used), text.data.tobytes(), _packed(np.diff(text.offsets)), len(own),
+                    _packed(number[codes]), _packed(counts[own]))], names=["route", "strings", "text", "lengths", "size", "suffixes", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, rows, counts, known = [], [], [], 0
         for batch in batches:
-            for i in range(batch.num_rows):
-                own = batch.column("words")[i].values
-                codes = np.frombuffer(batch.column("suffixes")[i].as_buffer(), np.int32).reshape(most_words + 1, -1)
-                words.append(own)
-                rows.append(np.where(codes == END, END, codes + known))
-                counts.append(np.frombuffer(batch.column("counts")[i].as_buffer(), np.int64))
-                known += len(own)
+            for row in batch.to_pylist():
+                ends = np.append(0, np.cumsum(_unpacked(row["lengths"], row["strings"])))
+                words.append(pa.LargeStringArray.from_buffers(row["strings"], pa.py_buffer(ends), pa.py_buffer(row["text"])))
+                codes = _unpacked(row["suffixes"], row["size"] * (most_words + 1)).reshape(most_words + 1, -1)
+                rows.append(np.where(codes == 0, END, codes + (known - 1)).astype(np.int32))
+                counts.append(_unpacked(row["counts"], row["size"]))
+                known += row["strings"]
         if not words:
             return
         coded = pa.concat_arrays(words).dictionary_encode()
@@ -174,7 +186,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, most_words: in
                               names=["lang", "phrase", "words", "count"])
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return rows.mapInArrow(route, "route int, words array<string>, suffixes binary, counts binary") \
+    return rows.mapInArrow(route, "route long, strings long, text binary, lengths binary, size long, suffixes binary, counts binary") \
         .repartition(partitions, "route").mapInArrow(count, "lang string, phrase string, words long, count long")
 
 
