@@ -9,11 +9,15 @@ start with.  Parts too small to hold a frequent phrase are abandoned at once.
 Phrases of one and two words would gather in few tasks.  They are counted per
 block of text instead and follow the same route as suffixes that start with empty
 words: ("", "", word) and ("", word, word).
+
+A first pass tells which words and pairs may be frequent, by counts per hash
+value in a table of fixed size.  Suffixes end where no frequent phrase goes on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,8 @@ BLOCK_BYTES = 8 << 20
 # Routes for each shuffle partition; more of them even out the partitions.
 ROUTES = 3
 LEADING = 3
+# Hash values by which rare words and pairs are recognised: a table of a megabyte.
+BUCKETS = 1 << 23
 # What follows the last word of a suffix.
 END = -1
 
@@ -71,29 +77,72 @@ def _counted(rows: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
     return rows[:, first], np.add.reduceat(weights, first)
 
 
-def suffixes(langs: pa.Array, texts: pa.LargeStringArray, most_words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """(strings, suffixes, counts) of a block: each column has the language and words of a suffix as numbers of strings."""
+class Numbered(NamedTuple):
+    """A block's words: strings and their hashes, and for each word the numbers of its language and its own string.
+
+    `left` is how many words of its piece it has from itself on.
+    """
+
+    strings: pa.Array
+    hashes: np.ndarray
+    lang: np.ndarray
+    word: np.ndarray
+    left: np.ndarray
+
+
+def numbered(langs: pa.Array, texts: pa.LargeStringArray) -> Numbered:
+    """The words of a block of texts; the last string is empty."""
     words, left, owner = _words_of(TextBytes(texts))
     langs = langs.cast(pa.large_string()).dictionary_encode()
     strings = pa.concat_arrays([words.dictionary, langs.dictionary, pa.array([""], pa.large_string())])
-    empty = len(strings) - 1
-    code = np.append(words.indices.to_numpy(), np.full(most_words, END)).astype(np.int32)
-    lang = (langs.indices.to_numpy() + len(words.dictionary))[owner].astype(np.int32)
-    n = len(left)
-    taken = lambda k: np.where(left > k, code[k:n + k], END).astype(np.int32)
-    whole, counts = _counted(np.stack([lang, *(taken(k) for k in range(most_words))]))
-    # Only suffixes of three words or more hold phrases that are not counted as such.
-    long = whole[LEADING] != END
-    parts, sizes = [whole[:, long]], [counts[long]]
-    for length in (1, 2):
-        phrases, found = _counted(whole[:length + 1], counts)
-        full = phrases[length] != END
-        rows = np.full((most_words + 1, full.sum()), END, np.int32)
-        rows[0], rows[1:LEADING] = phrases[0, full], empty
-        rows[LEADING + 1 - length:LEADING + 1] = phrases[1:, full]
-        parts.append(rows)
-        sizes.append(found[full])
-    return strings, np.concatenate(parts, axis=1), np.concatenate(sizes)
+    text = TextBytes(strings)
+    # END has a hash too.
+    hashes = np.append(text.hashes(text.offsets[:-1], text.offsets[1:]), np.uint64(0))
+    return Numbered(strings, hashes, (langs.indices.to_numpy() + len(words.dictionary))[owner].astype(np.int32),
+                    words.indices.to_numpy().astype(np.int32), left)
+
+
+def _mixed_words(hashes: np.ndarray, lang: np.ndarray, *words: np.ndarray) -> np.ndarray:
+    """A hash of a language and some words, the same in every block."""
+    goal = hashes[lang]
+    for word in words:
+        goal = mixed(goal * np.uint64(31) + hashes[word])
+    return goal
+
+
+def _buckets(words: Numbered) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of each word, the words that have a next one, and the bucket of each such pair."""
+    first = np.flatnonzero(words.left > 1)
+    bucket = lambda goal: (goal % np.uint64(BUCKETS)).astype(np.int64)
+    return (bucket(_mixed_words(words.hashes, words.lang, words.word)), first,
+            bucket(_mixed_words(words.hashes, words.lang[first], words.word[first], words.word[first + 1])))
+
+
+def suffixes(words: Numbered, most_words: int, likely: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(suffixes, counts): each column has the language and words of a suffix as numbers of strings.
+
+    Suffixes end before a pair of words whose bucket is not `likely` to hold a frequent one.
+    """
+    single, first, pair = _buckets(words)
+    n, empty = len(words.left), len(words.strings) - 1
+    goes_on = np.zeros(n + 1, bool)
+    goes_on[first] = likely[pair]
+    stops = np.flatnonzero(~goes_on)
+    reach = stops[np.searchsorted(stops, np.arange(n))] - np.arange(n) + 1
+    code = np.append(words.word, np.full(most_words, END, np.int32))
+
+    def counted(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        taken = (np.where(reach[starts] > k, code[starts + k], END) for k in range(length))
+        return _counted(np.stack([words.lang[starts], *taken]).astype(np.int32))
+
+    parts = [counted(np.flatnonzero(reach >= LEADING), most_words)]
+    # Shorter phrases are counted here; those of no words give the number of all words.
+    for length, starts in ((0, np.arange(n)), (1, np.flatnonzero(likely[single])), (2, np.flatnonzero(reach >= 2))):
+        phrases, counts = counted(starts, length)
+        rows = np.full((most_words + 1, len(counts)), END, np.int32)
+        rows[0], rows[1:LEADING + 1 - length], rows[LEADING + 1 - length:LEADING + 1] = phrases[0], empty, phrases[1:]
+        parts.append((rows, counts))
+    return np.concatenate([rows for rows, _ in parts], axis=1), np.concatenate([counts for _, counts in parts])
 
 
 def frequent(rows: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int, int, int]]:
@@ -118,6 +167,39 @@ def frequent(rows: np.ndarray, counts: np.ndarray, least: int) -> list[tuple[int
     return found
 
 
+def likely_buckets(documents: DataFrame, least: int) -> np.ndarray:
+    """For each of BUCKETS hash values, whether words or pairs with it may occur `least` times together, as packed bits.
+
+    The table has this size however large the input.  Counts are rounded up, so a
+    frequent word or pair is never missed; where many rare ones share a bucket,
+    they are merely counted exactly later.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for block in blocks(batches, "text", BLOCK_BYTES):
+            single, _, pair = _buckets(numbered(block.column("lang"), text_column(block, "text")))
+            counts += np.bincount(single, minlength=BUCKETS)
+            counts += np.bincount(pair, minlength=BUCKETS)
+        shares = np.minimum(-(-counts * 255 // least), 255).astype(np.uint8).reshape(-1, 1 << 16)
+        for segment, share in enumerate(shares):
+            if share.any():
+                yield pa.record_batch([pa.array([segment]), pa.array([share.tobytes()])], names=["segment", "shares"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                totals[row["segment"]] = totals.get(row["segment"], 0) + np.frombuffer(row["shares"], np.uint8).astype(np.int64)
+        for segment, total in totals.items():
+            yield pa.record_batch([pa.array([segment]), pa.array([np.packbits(total >= 255).tobytes()])], names=["segment", "bits"])
+
+    likely = np.zeros((BUCKETS >> 16, 1 << 13), np.uint8)
+    rows = documents.mapInArrow(tally, "segment long, shares binary").repartition("segment").mapInArrow(add, "segment long, bits binary")
+    for row in rows.collect():
+        likely[row.segment] = np.frombuffer(row.bits, np.uint8)
+    return likely.ravel()
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Unsigned values in as few bytes each as the largest needs."""
     return values.astype(np.min_scalar_type(values.max())).tobytes() if values.size else b""
@@ -128,19 +210,19 @@ def _unpacked(data: bytes, size: int) -> np.ndarray:
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
-    """(lang, phrase, words, count) of phrases that occur `least` times; with words 0, parts of the number of all words."""
+    """(lang, phrase, words, count) of phrases that occur `least` times; the one without words counts them all."""
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     routes = np.uint64(partitions * ROUTES)
+    rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    likely = likely_buckets(rows, least)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_bucket = np.unpackbits(likely).astype(bool)
         for block in blocks(batches, "text", BLOCK_BYTES):
-            strings, rows, counts = suffixes(block.column("lang"), text_column(block, "text"), most_words)
-            place = TextBytes(strings)
-            hashes = np.append(place.hashes(place.offsets[:-1], place.offsets[1:]), np.uint64(0))
-            goal = hashes[rows[0]]
-            for k in range(1, LEADING + 1):
-                goal = mixed(goal * np.uint64(31) + hashes[rows[k]])
-            goal = (goal % routes).astype(np.int32)
+            words = numbered(block.column("lang"), text_column(block, "text"))
+            rows, counts = suffixes(words, most_words, in_bucket)
+            strings = words.strings
+            goal = (_mixed_words(words.hashes, *rows[:LEADING + 1]) % routes).astype(np.int32)
             order = np.argsort(goal, kind="stable")
             bounds = np.append(np.flatnonzero(np.diff(goal[order], prepend=-1)), len(order))
             # Each slice numbers its own strings from 1 on; 0 is END, which stands last here.
@@ -177,15 +259,10 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, most_words: in
         for column, depth, size in frequent(table, sizes, least):
             phrase = [strings[i] for i in table[1:depth + 1, column] if strings[i]]
             found.append((strings[table[0, column]], " ".join(phrase), len(phrase), size))
-        empty = strings.index("") if "" in strings else END - 1
-        singles = (table[1] == empty) & (table[2] == empty)
-        for lang in np.unique(table[0, singles]):
-            found.append((strings[lang], "", 0, int(sizes[singles & (table[0] == lang)].sum())))
         columns = zip(*found, strict=True) if found else [[]] * 4
         yield pa.record_batch([pa.array(list(c), t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64(), pa.int64()), strict=True)],
                               names=["lang", "phrase", "words", "count"])
 
-    rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return rows.mapInArrow(route, "route long, strings long, text binary, lengths binary, size long, suffixes binary, counts binary") \
         .repartition(partitions, "route").mapInArrow(count, "lang string, phrase string, words long, count long")
 
@@ -204,7 +281,7 @@ def collocations(documents: DataFrame, least: int = LEAST_COUNT, most_words: int
     """
     shared_root(documents.sparkSession)
     counts = phrase_counts(documents, least, most_words).checkpoint()
-    totals = counts.where(F.col("words") == 0).groupBy("lang").agg(F.sum("count").alias("n"))
+    totals = counts.where(F.col("words") == 0).select("lang", F.col("count").alias("n"))
     phrases = counts.where(F.col("words") > 0).select("lang", "phrase", "words", F.col("count").alias("a"))
     whole = phrases.where(F.col("words") > 1)
     half = lambda name, n: phrases.select("lang", F.col("phrase").alias(name), F.col("a").alias(n))
