@@ -35,6 +35,16 @@ def unescaped(text: Column) -> Column:
     return text
 
 
+def _role_mark(role: Column) -> Column:
+    """The mark that opens a block; a role named like one of the other marks gets a backslash."""
+    return F.concat(F.lit("<|"), F.regexp_replace(escaped(role), r"^(\\*(?:next|end))\z", r"\\$1"), F.lit("|>"))
+
+
+def _marked_role(block: Column) -> Column:
+    """The role in the mark that opens `block`."""
+    return unescaped(F.regexp_replace(F.regexp_extract(block, r"(?s)^<\|(.*?)\|>", 1), r"^\\(\\*(?:next|end))\z", "$1"))
+
+
 def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",)) -> DataFrame:
     """One row per conv_id with `segments`, an array of (text, loss) whose texts make up the training text.
 
@@ -52,7 +62,7 @@ def format_conversations(turns: DataFrame, loss_roles: Sequence[str] = ("assista
         role = turn["role"]
         opens = ~F.get("turns", i - 1)["role"].eqNullSafe(role)
         closes = ~F.get("turns", i + 1)["role"].eqNullSafe(role)
-        mark = F.when(opens, F.concat(F.lit("<|"), escaped(role), F.lit("|>"))).otherwise(NEXT)
+        mark = F.when(opens, _role_mark(role)).otherwise(NEXT)
         segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
         return F.array(segment(mark, F.lit(False)), segment(escaped(turn["text"]), role.isin(*loss_roles)),
                        segment(F.when(closes, END).otherwise(""), F.lit(False)))
@@ -73,7 +83,7 @@ def loss_text(segments: Column) -> Column:
 def read_turns(text: Column) -> Column:
     """The turns, an array of (role, text), that a training text was made of."""
     def turns_of(block: Column) -> Column:
-        role = unescaped(F.regexp_extract(block, r"(?s)^<\|(.*?)\|>", 1))
+        role = _marked_role(block)
         texts = F.split(F.regexp_replace(block, r"(?s)^<\|.*?\|>", ""), r"<\|next\|>")
         return F.transform(texts, lambda t: F.struct(role.alias("role"), unescaped(t).alias("text")))
 

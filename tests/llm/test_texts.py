@@ -102,6 +102,15 @@ def test_conversations_read_back(spark):
     assert got[1].loss == "</s>\n</s>\n" and [tuple(t) for t in got[2].t] == [("", "x")] and got[None].loss == ""
 
 
+def test_roles_named_like_marks_are_read_back(spark):
+    turns = [(1, n, role, "x") for n, role in enumerate(["end", "next", "\\end", "end", "\\\\next", "ender", "a|>", "<|end|>", "end\n"])]
+    rows = chat_format.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"))
+    got = rows.select(chat_format.read_turns(chat_format.training_text(rows.segments)).alias("t")).first().t
+    assert [tuple(t) for t in got] == [t[2:] for t in turns]
+    none = chat_format.format_conversations(rows.sparkSession.createDataFrame([], "conv_id long, turn long, role string, text string"))
+    assert none.isEmpty()
+
+
 def test_banded_distance_equals_the_full_table():
     def full(a, b):
         last = list(range(len(b) + 1))
