@@ -77,8 +77,9 @@ def keyed_merge(
     if not lkeys:
         return _all_pairs(left, right, join_type, right_wins, out_cols)
 
-    big, big_keys = (right, rkeys) if salt_side == "right" else (left, lkeys)
-    heavy = heavy_keys(big, big_keys, min_share)
+    sides = [(right, rkeys), (left, lkeys)]
+    (big, big_keys), (small, small_keys) = sides if salt_side == "right" else sides[::-1]
+    heavy = heavy_keys(big, big_keys, min_share, other=small, other_keys=small_keys)
     if heavy is None:
         return _plain_merge(left, right, lkeys, rkeys, join_type, right_wins, out_cols)
     if salt_side == "right":

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from lablake.operators.keyed_merge import keyed_merge
+from lablake.operators.skew import heavy_keys
 from tests.helpers import rows_of
 
 LEFT = [(1, "a"), (1, "b"), (2, "c"), (None, "d")]
@@ -75,6 +76,16 @@ def test_heavy_key_is_salted_and_exact(spark):
     assert counts == Counter({"L1": 500, "L2": 500, "L3": 1, "L4": 1})
 
 
+def test_key_with_most_pairs_is_heavy(spark):
+    # An empty key has 2 % of the rows of either side, but a quarter of all pairs.
+    rows = [(str(i), i) for i in range(980)] + [("", i) for i in range(20)]
+    side = spark.createDataFrame(rows, "k string, n int")
+    assert heavy_keys(side, ["k"], 0.05) is None
+    assert [tuple(r) for r in heavy_keys(side, ["k"], 0.05, other=side).collect()] == [("", 6)]
+    out = keyed_merge(side, side, "right", {"left": ["k"], "right": ["k"]}, min_share=0.05)
+    assert rows_of(out) == Counter(rows[:980]) + Counter({r: 20 for r in rows[980:]})
+
+
 @pytest.mark.parametrize("keys,join_type,error", [
     (["k"], "inner", TypeError),
     ({}, "inner", ValueError),
