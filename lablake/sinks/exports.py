@@ -32,9 +32,13 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return df.fillna("")
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """One JSON object per row; NULL written as null, never omitted; non-ASCII kept."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8").json(path)
+def write_json_lines(df: DataFrame, path: str, compression: str = "none") -> None:
+    """One JSON object per row; NULL written as null, never omitted; non-ASCII kept.
+
+    Every row repeats all column names, so `compression` (such as gzip) saves most of the space.
+    """
+    df.write.mode("overwrite").option("ignoreNullFields", False).option("encoding", "UTF-8") \
+        .option("compression", compression).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

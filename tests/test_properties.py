@@ -28,6 +28,15 @@ def test_csv_and_json_round_trip_tricky_values(spark, tmp_path):
     assert [tuple(r) for r in exports.read_json_lines(spark, str(tmp_path / "json"), df.schema).collect()] == rows
 
 
+def test_json_export_is_compressed(spark, tmp_path):
+    rows = [("sp", *[None] * 15)] * 200
+    df = spark.createDataFrame(rows, schemas.SERVICE_WITH_OUTPUT).coalesce(1)
+    exports.write_json_lines(df, str(tmp_path / "json"), "gzip")
+    [part] = (tmp_path / "json").glob("*.json.gz")
+    assert part.stat().st_size < 200 * 16
+    assert [tuple(r) for r in exports.read_json_lines(spark, str(tmp_path / "json"), df.schema).collect()] == rows
+
+
 def _union_find_clusters(pairs_by_sig, nodes):
     parent = {n: n for n in nodes}
 
