@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from lablake.llm import exact_topk, vector_search
+from lablake.llm import exact_topk, vector_search, vectors as V
 
 SCHEMA = "id long, vector array<double>, label int"
 
@@ -42,3 +42,11 @@ def test_approximate_search_finds_most(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact_topk.largest_products(none, none, 5).count() == 0 and vector_search.nearest(none, none, 5).count() == 0
+
+
+def test_copied_blocks_are_never_broadcast(spark):
+    blocks = lambda name: spark.createDataFrame([(i, [i]) for i in range(4)], f"{name} int, rows array<long>")
+    pairs = V.met(blocks("tile"), 4, blocks("group"), 4)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.tile, r.group, r.rows[0], r.queries[0]) for r in pairs.collect()) == \
+        [(t, g, t, g) for t in range(4) for g in range(4)]
