@@ -52,7 +52,7 @@ def erase_patients(requests: DataFrame, lake_dir: str, as_of_year: int = AS_OF_Y
         # Kept before its input is rewritten.
         lost[kind] = lost[kind].join(current[kind].withColumn("current", F.lit(True)), ["id_entidade", "delivery", "load"], "left").checkpoint()
     for kind, schema in STORED.items():
-        _rewrite(read_zone(spark, zones[f"raw_{kind}"], schema), lost[kind], lake_dir, zones[f"raw_{kind}"])
+        _rewrite(read_zone(spark, zones[f"raw_{kind}"], schema), lost[kind], lake_dir, zones[f"raw_{kind}"], kind == "patients")
     _erase_quarantined(asked, lake_dir)
     for kind, raw in zip(STORED, I.read_raw(spark, lake_dir), strict=True):
         changed = lost[kind].where("current").select("id_entidade", "delivery").distinct()
@@ -69,12 +69,12 @@ def erase_patients(requests: DataFrame, lake_dir: str, as_of_year: int = AS_OF_Y
         *[F.sum(c).alias(c) for c in ("removed", "kept", "removed_hot")])
 
 
-def _rewrite(rows: DataFrame, lost: DataFrame, lake_dir: str, path: str) -> None:
+def _rewrite(rows: DataFrame, lost: DataFrame, lake_dir: str, path: str, small: bool) -> None:
     """Write the partitions named in `lost` without erased patients; one that is left empty gets a row that stands for it."""
     partition = list(I.LOAD_PARTITIONS)
     kept = I.without_erased(rows.join(lost.select(*partition), partition, "left_semi"), lake_dir)
     emptied = lost.where(F.col("kept") == 0).select(*partition, F.lit(I.EMPTIED).cast("long").alias("line_no"))
-    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path)
+    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path, small)
 
 
 def _erase_quarantined(asked: DataFrame, lake_dir: str) -> None:
@@ -88,4 +88,4 @@ def _erase_quarantined(asked: DataFrame, lake_dir: str) -> None:
         F.count("asked").alias("removed"), F.count(F.when(F.col("asked").isNull(), 1)).alias("kept")).where(F.col("removed") > 0).checkpoint()
     kept = I.without_erased(lines.join(counts.select(*partition), partition, "left_semi"), lake_dir).drop("id_paciente")
     emptied = counts.where(F.col("kept") == 0).select(*partition, F.lit(I.EMPTIED).cast("long").alias("line_no"))
-    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path)
+    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path, small=True)

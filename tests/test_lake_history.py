@@ -169,3 +169,13 @@ def test_erased_patients_stay_away(spark, tmp_path):
     # The same delivery, written anew, does not bring them back.
     refresh_lake(spark, landing(spark, ("A_maio.zip", golden_archive(), 9)), lake, LOAD_DATE, AS_OF_YEAR, ROOT)
     assert tables(spark, lake) == after
+
+
+def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
+    """Creating the files of many small deliveries is not left to one task."""
+    row = dict.fromkeys(schemas.RAW_PATIENTS.fieldNames()) | {"id_paciente": "P1", "id_entidade": "LABA"}
+    raw = spark.createDataFrame([row | {"delivery": f"Pacientes_{i}"} for i in range(40)], schemas.RAW_PATIENTS)
+    C.curate_zone(raw, "patients", str(tmp_path / "curated"))
+    files = list((tmp_path / "curated").rglob("part-*.parquet"))
+    assert len(files) == 80  # one for each half of a delivery
+    assert len({f.name.split("-")[1] for f in files}) > 4
