@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from lablake.llm import (
@@ -192,9 +193,26 @@ def test_few_reordered_texts_are_aligned(spark):
     # Made up: 300 texts of the same sentences in random order share many sketches, and hardly two are similar.
     rng, sentences = random.Random(13), [words(90 + i, 10) for i in range(20)]
     texts = [" ".join(w for s in rng.sample(sentences, 20) for w in s) for _ in range(300)]
-    nodes = near_copies._sketched(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
-    roots = spark.createDataFrame([], "node long, root long")
-    assert near_copies._across_classes(near_copies._shared(nodes), nodes, roots).count() < 0.15 * math.comb(300, 2)
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    nodes = near_copies._sketched(documents)
+    shared, roots = near_copies._shared(nodes), spark.createDataFrame([], "node long, root long")
+    dealt = near_copies._dealt(shared, nodes, roots, near_copies._texts(documents, nodes, shared)).toPandas()
+    tasks = [pa.Table.from_pandas(rows) for _, rows in dealt.groupby(near_copies.TASK)]
+    assert tasks and sum(len(others) for rows in tasks for _, others in near_copies._to_align(rows)) < 0.15 * math.comb(300, 2)
+
+
+def test_links_across_classes_are_fewer_than_texts(spark):
+    # Made up: any two of these copies are similar, and each is a class of its own so far.
+    rng, base = random.Random(14), words(120, 200)
+    texts = [" ".join(f"new{rng.random()}" if i in new else w for i, w in enumerate(base))
+             for new in (set(rng.sample(range(200), 8)) for _ in range(60))]
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    nodes = near_copies._sketched(documents)
+    shared, roots = near_copies._shared(nodes), spark.createDataFrame([], "node long, root long")
+    dealt = near_copies._dealt(shared, nodes, roots, near_copies._texts(documents, nodes, shared)).toPandas()
+    for _, rows in dealt.groupby(near_copies.TASK):
+        links = near_copies._links(pa.Table.from_pandas(rows)).to_pylist()
+        assert len(links) < rows["node"].nunique()
 
 
 def test_shared_passage_stays_once(spark):
