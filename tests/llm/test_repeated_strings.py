@@ -41,6 +41,14 @@ def test_empty_table(spark):
     assert strings.without_repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_texts_are_moved_once(spark, monkeypatch):
+    joined, join = [], strings.join_counted
+    monkeypatch.setattr(strings, "join_counted", lambda rows, *others: joined.append(rows.schema) or join(rows, *others))
+    documents = spark.createDataFrame([(0, "a" * 50), (1, None)], "doc_id long, text string")
+    assert [bytes(r.kept) for r in strings.without_repeated_strings(documents, 30).orderBy("doc_id").collect()] == [b"", b""]
+    assert all(schema.simpleString().count("text:") <= 1 for schema in joined)
+
+
 def test_merge_of_runs_is_sorted():
     rng = random.Random(1)
     runs = [sorted(bytes(rng.choices(b"ab", k=rng.randint(1, 9))) for _ in range(rng.randint(0, 30))) for _ in range(7)]
