@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from lablake import schemas
 from lablake.operators import curation
 from lablake.plans import curate as C
 from lablake.plans import ingest as I
 from lablake.plans.lake import serve_lake
 from lablake.plans.params import AS_OF_YEAR
 from lablake.session import path_exists, shared_root
-from lablake.sinks.zones import read_zone
+from lablake.sinks.zones import GROUP, read_zone, write_partitioned
 
-_PLACE = [T.StructField("path", T.StringType()), T.StructField("line_no", T.LongType()), T.StructField("load", T.StringType())]
-STORED = {"patients": T.StructType([*schemas.RAW_PATIENTS.fields, *_PLACE]), "exams": T.StructType([*schemas.RAW_EXAMS.fields, *_PLACE])}
+STORED = {kind: I.stored_schema(kind) for kind in ("patients", "exams")}
+# What one load holds of one delivery.
+PART = ["id_entidade", "delivery", *I.LOAD_KEY]
 
 
 def erase_patients(requests: DataFrame, lake_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -37,27 +36,29 @@ def erase_patients(requests: DataFrame, lake_dir: str, as_of_year: int = AS_OF_Y
     new.write.mode("append").parquet(zones["erased"])
     asked = I.erased_patients(spark, lake_dir).withColumn("asked", F.lit(True))
 
-    current = {kind: I.raw_loads(spark, lake_dir, kind).select("id_entidade", "delivery", "load").distinct() for kind in STORED}
+    current = {kind: I.raw_loads(spark, lake_dir, kind).select(*PART).distinct() for kind in STORED}
     lost = {}
     for kind, schema in STORED.items():
         rows = read_zone(spark, zones[f"raw_{kind}"], schema).where(~F.col("line_no").eqNullSafe(I.EMPTIED))
         flagged = (curation.curate_patients if kind == "patients" else curation.curate_exams)(rows)
         # Counted per patient first, so that a patient with a large share of all rows is one row in the join.
-        counts = flagged.groupBy(*I.PATIENT_KEY, "delivery", "load").agg(
+        counts = flagged.groupBy(*I.PATIENT_KEY, "delivery", *I.LOAD_KEY, GROUP).agg(
             F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("accepted"), 1)).alias("hot"))
         gone = lambda c: F.sum(F.when(F.col("asked"), F.col(c)).otherwise(0))
-        lost[kind] = counts.join(asked, I.PATIENT_KEY, "left").groupBy("id_entidade", "delivery", "load").agg(
+        lost[kind] = counts.join(asked, I.PATIENT_KEY, "left").groupBy(*PART, GROUP).agg(
             gone("rows").alias("removed"), (F.sum("rows") - gone("rows")).alias("kept"), gone("hot").alias("removed_hot")) \
             .where(F.col("removed") > 0)
         # Kept before its input is rewritten.
-        lost[kind] = lost[kind].join(current[kind].withColumn("current", F.lit(True)), ["id_entidade", "delivery", "load"], "left").checkpoint()
+        lost[kind] = lost[kind].join(current[kind].withColumn("current", F.lit(True)), PART, "left").checkpoint()
     for kind, schema in STORED.items():
-        _rewrite(read_zone(spark, zones[f"raw_{kind}"], schema), lost[kind], lake_dir, zones[f"raw_{kind}"], kind == "patients")
+        kept = I.without_erased(read_zone(spark, zones[f"raw_{kind}"], schema), lake_dir)
+        _rewrite(kept, lost[kind], zones[f"raw_{kind}"], kind == "patients")
     _erase_quarantined(asked, lake_dir)
-    for kind, raw in zip(STORED, I.read_raw(spark, lake_dir), strict=True):
-        changed = lost[kind].where("current").select("id_entidade", "delivery").distinct()
+    for kind in STORED:
+        changed = lost[kind].where("current").select(GROUP).distinct()
         if path_exists(spark, zones[f"curated_{kind}"]):
-            C.curate_zone(raw.join(changed, ["id_entidade", "delivery"], "left_semi"), kind, zones[f"curated_{kind}"], changed)
+            raw = I.raw_loads(spark, lake_dir, kind).join(F.broadcast(changed), GROUP, "left_semi")
+            C.curate_zone(raw, kind, zones[f"curated_{kind}"], changed)
     if path_exists(spark, zones["curated_patients"]) and path_exists(spark, zones["curated_exams"]):
         serve_lake(spark, lake_dir, as_of_year)
     for kind, schema in STORED.items():
@@ -69,12 +70,16 @@ def erase_patients(requests: DataFrame, lake_dir: str, as_of_year: int = AS_OF_Y
         *[F.sum(c).alias(c) for c in ("removed", "kept", "removed_hot")])
 
 
-def _rewrite(rows: DataFrame, lost: DataFrame, lake_dir: str, path: str, small: bool) -> None:
-    """Write the partitions named in `lost` without erased patients; one that is left empty gets a row that stands for it."""
+def _rewrite(kept: DataFrame, lost: DataFrame, path: str, small: bool) -> None:
+    """Write the partitions named in `lost` with the rows that are kept.
+
+    Each gets a row that stands for it, so that one that is left empty is replaced too.
+    """
     partition = list(I.LOAD_PARTITIONS)
-    kept = I.without_erased(rows.join(lost.select(*partition), partition, "left_semi"), lake_dir)
-    emptied = lost.where(F.col("kept") == 0).select(*partition, F.lit(I.EMPTIED).cast("long").alias("line_no"))
-    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path, small)
+    changed = lost.select(*partition).distinct()
+    kept = kept.where(~F.col("line_no").eqNullSafe(I.EMPTIED)).join(F.broadcast(changed), partition, "left_semi")
+    marks = changed.withColumn("line_no", F.lit(I.EMPTIED).cast("long"))
+    write_partitioned(kept.unionByName(marks, allowMissingColumns=True), path, partition, small)
 
 
 def _erase_quarantined(asked: DataFrame, lake_dir: str) -> None:
@@ -82,10 +87,7 @@ def _erase_quarantined(asked: DataFrame, lake_dir: str) -> None:
     spark, path = asked.sparkSession, I.zone_paths(lake_dir)["quarantine"]
     if not path_exists(spark, path):
         return
-    lines = I.with_patient(spark.read.schema(I.QUARANTINE_SCHEMA + ", load string").parquet(path).where(F.col("line_no") != I.EMPTIED))
-    partition = list(I.LOAD_PARTITIONS)
-    counts = lines.join(asked, I.PATIENT_KEY, "left").groupBy(*partition).agg(
-        F.count("asked").alias("removed"), F.count(F.when(F.col("asked").isNull(), 1)).alias("kept")).where(F.col("removed") > 0).checkpoint()
-    kept = I.without_erased(lines.join(counts.select(*partition), partition, "left_semi"), lake_dir).drop("id_paciente")
-    emptied = counts.where(F.col("kept") == 0).select(*partition, F.lit(I.EMPTIED).cast("long").alias("line_no"))
-    I.write_loads(kept.unionByName(emptied, allowMissingColumns=True), path, small=True)
+    lines = I.with_patient(spark.read.schema(f"{I.QUARANTINE_SCHEMA}, load string, batch string, {GROUP} int").parquet(path)
+                           .where(F.col("line_no") != I.EMPTIED))
+    changed = lines.join(asked, I.PATIENT_KEY, "left_semi").select(*I.LOAD_PARTITIONS).distinct().checkpoint()
+    _rewrite(I.without_erased(lines, lake_dir).drop("id_paciente"), changed, path, small=True)

@@ -213,6 +213,8 @@ def test_command_line_refresh_and_query(spark, tmp_path, sf0001):
 
 
 def test_incremental_curation_touches_only_new_deliveries(spark, tmp_path):
+    from lablake.plans import curate as C
+    from lablake.sinks.zones import delivery_group
     first_dir, second_dir = str(tmp_path / "a"), str(tmp_path / "b")
     write_object(first_dir, "input/LABAAgosto.zip", golden_archive("LABA", 1))
     write_object(second_dir, "input/LABBAgosto.zip", golden_archive("LABB", 1))
@@ -221,10 +223,12 @@ def test_incremental_curation_touches_only_new_deliveries(spark, tmp_path):
                  curate_scope="ingested")
     zones = I.zone_paths(lake)
     import os
-    before = sorted(os.listdir(os.path.join(zones["curated_exams"], "accepted=true", "id_entidade=LABA", "delivery=Exames_1")))
+    group = C.read_curated(spark, zones["curated_exams"], "exams").select(delivery_group()).distinct().first()[0]
+    folder = os.path.join(zones["curated_exams"], "accepted=true", f"delivery_group={group}")
+    before = sorted(os.listdir(folder))
     service = refresh_lake(spark, read_landing(spark, second_dir), lake, LOAD_DATE, AS_OF_YEAR,
                            "file:" + second_dir, curate_scope="ingested")
-    after = sorted(os.listdir(os.path.join(zones["curated_exams"], "accepted=true", "id_entidade=LABA", "delivery=Exames_1")))
+    after = sorted(os.listdir(folder))
     assert before == after  # LABA's curated files were not rewritten
     assert service.count() == 16
 

@@ -15,6 +15,7 @@ from lablake.plans.deliveries import delivery_history, superseded_delivery_diff
 from lablake.plans.erasure import erase_patients
 from lablake.plans.lake import refresh_lake, retire_archives
 from lablake.plans.serve import read_service
+from lablake.sinks.zones import GROUPS, delivery_group
 from lablake.sources.landing import read_landing
 from lablake.streaming.jobs import load_announced
 from tests.golden import AS_OF_YEAR, EXAMS, LOAD_DATE, PATIENTS, archive, golden_archive, write_object
@@ -171,11 +172,38 @@ def test_erased_patients_stay_away(spark, tmp_path):
     assert tables(spark, lake) == after
 
 
+def made_up_patients(spark, deliveries):
+    """One made-up patient in each of so many deliveries."""
+    row = dict.fromkeys(schemas.RAW_PATIENTS.fieldNames()) | {"id_paciente": "P1", "id_entidade": "LABA"}
+    return spark.createDataFrame([row | {"delivery": f"Pacientes_{i}"} for i in range(deliveries)], schemas.RAW_PATIENTS)
+
+
 def test_small_partitions_are_written_by_many_tasks(spark, tmp_path):
     """Creating the files of many small deliveries is not left to one task."""
-    row = dict.fromkeys(schemas.RAW_PATIENTS.fieldNames()) | {"id_paciente": "P1", "id_entidade": "LABA"}
-    raw = spark.createDataFrame([row | {"delivery": f"Pacientes_{i}"} for i in range(40)], schemas.RAW_PATIENTS)
+    raw = made_up_patients(spark, 40)
     C.curate_zone(raw, "patients", str(tmp_path / "curated"))
     files = list((tmp_path / "curated").rglob("part-*.parquet"))
-    assert len(files) == 80  # one for each half of a delivery
+    groups = raw.select(delivery_group()).distinct().count()
+    assert len(files) == 2 * groups  # one for each half of a group of deliveries
     assert len({f.name.split("-")[1] for f in files}) > 4
+
+
+def test_files_do_not_grow_with_the_number_of_deliveries(spark, tmp_path):
+    raw, lake = made_up_patients(spark, 500), str(tmp_path / "lake")
+    I.seed_raw_zone(raw, spark.createDataFrame([], schemas.RAW_EXAMS), lake)
+    curated = I.zone_paths(lake)["curated_patients"]
+    C.curate_zone(I.read_raw(spark, lake)[0], "patients", curated)
+    assert len(list((tmp_path / "lake" / "raw").rglob("part-*.parquet"))) <= GROUPS
+    assert len(list((tmp_path / "lake" / "curated").rglob("part-*.parquet"))) <= 2 * GROUPS
+    assert {r.delivery for r in C.read_curated(spark, curated, "patients").collect()} == {f"Pacientes_{i}" for i in range(500)}
+
+
+def test_rows_of_a_stopped_load_are_not_counted_twice(spark, tmp_path, monkeypatch):
+    """A run that stopped before its ledger was written is followed by one with another archive."""
+    lake, first = str(tmp_path / "lake"), ("A_maio.zip", golden_archive(), 0)
+    with monkeypatch.context() as m, pytest.raises(ZeroDivisionError):
+        m.setattr(I, "load_counts", lambda *a: 1 / 0)
+        I.ingest_archives(landing(spark, first), lake, LOAD_DATE, ROOT)
+    I.ingest_archives(landing(spark, first, ("B_maio.zip", golden_archive("LABB"), 0)), lake, LOAD_DATE, ROOT)
+    assert [t.count() for t in I.read_raw(spark, lake)] == [20, 24]
+    assert I.read_quarantine(spark, lake).count() == 6
